@@ -174,3 +174,7 @@ WHERE p.prior IS NOT NULL AND epoch_us(t.{event}) < epoch_us(p.prior) - {allowan
 
 LATE_AD_EVENTS_SQL = (_late_sql("ad_impressions", "impressionTime", 10_000_000, "impression")
                       + "UNION ALL" + _late_sql("ad_clicks", "clickTime", 20_000_000, "click"))
+
+
+IMPRESSIONS_SQL = "SELECT adId, impressionTime, campaignId, receivedAt FROM ad_impressions"
+CLICKS_SQL = "SELECT adId, clickTime, receivedAt FROM ad_clicks"

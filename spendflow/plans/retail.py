@@ -340,3 +340,10 @@ def approx_distinct_stock_per_window(df: DataFrame, duration: str = "1 hour",
 def hourly_approx_distinct_stock(spark: SparkSession, root: str) -> DataFrame:
     """Per hour: line rows and distinct stock codes estimated at rsd 0.02."""
     return approx_distinct_stock_per_window(lines(spark, root))
+
+
+QUANTITY_TOTALS_STREAM_SQL = """
+SELECT count(Quantity) AS total_transactions, CAST(sum(Quantity) AS BIGINT) AS total_purchases,
+       avg(Quantity) AS avg_purchases
+FROM retail_lines
+"""

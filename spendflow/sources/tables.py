@@ -57,6 +57,17 @@ CSV_OPTIONS = {
 }
 
 
+# Options for writing CSV that a read with CSV_OPTIONS turns back into the
+# same values: no trimming on write, quotes doubled inside quoted fields.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
