@@ -9,6 +9,7 @@ counted value, which spreads that work over the values too.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,23 @@ def approx_distinct(df: DataFrame, column: str,
                     for name, rsd in settings])
 
 
+def sketch_log_k(rsd: float) -> int:
+    """Smallest HLL sketch size (log2 of buckets) whose relative standard
+    error, 1.04 / sqrt(2**k), is at most ``rsd``."""
+    k = math.ceil(2 * math.log2(1.04 / rsd))
+    return min(max(k, 4), 21)
+
+
+def distinct_estimate(column: str, rsd: float) -> Column:
+    """Estimated distinct non-NULL values at relative standard error ``rsd``.
+
+    Uses Spark's mergeable HLL sketch, which counts small sets (a few dozen
+    values, as in an hour of sales) almost exactly before switching to
+    the estimator, so small groups stay within the stated error.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), sketch_log_k(rsd)))
+
+
 def nulls_last_key(columns: Sequence[str]) -> Column:
     """An ordering struct that sorts ascending by ``columns`` with NULLs last."""
     parts = []

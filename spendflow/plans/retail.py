@@ -333,7 +333,7 @@ def approx_distinct_stock_per_window(df: DataFrame, duration: str = "1 hour",
     agg = df.where(F.col("InvoiceDate").isNotNull()).groupBy(
         F.window("InvoiceDate", duration).alias("window")).agg(
         F.count(F.lit(1)).alias("line_rows"),
-        F.approx_count_distinct("StockCode", rsd).alias("approx_distinct_stock"))
+        stats.distinct_estimate("StockCode", rsd).alias("approx_distinct_stock"))
     return agg.select(*window_columns("window"), "line_rows", "approx_distinct_stock")
 
 

@@ -10,8 +10,11 @@ Stream-stream attribution keeps each side in state until the other side's
 watermark makes a match impossible.  A watermark only moves when data
 arrives, so ``AttributionJob.finish`` sends an end-of-input marker on both
 sides through the job's own control folders: the watermark passes every real
-event and the last unmatched impressions are released.  The markers carry a
-NULL ad id, so they never match and never reach the result.
+event and the last unmatched impressions are released.  Markers carry
+reserved ad ids (the two smallest 64-bit values, different per side) and a
+time in the year 9000: they never match each other, an impression marker
+never expires, and a click marker is never output.  Their ids must be
+non-NULL because Catalyst filters NULL join keys out before the watermark.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendflow.functions.columns import bucket_of, micros
 from spendflow.operators import attribution, rows, spend, stats
 from spendflow.plans.retail import RETAIL_COLUMNS, approx_distinct_stock_per_window, spend_per_window
 from spendflow.sources.files import csv_stream, file_stream
@@ -32,6 +34,8 @@ from spendflow.streaming.sinks import CompleteTable, append_files, upsert_groups
 IMPRESSION_LATENESS = "10 seconds"
 CLICK_LATENESS = "20 seconds"
 END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+IMPRESSION_MARKER_ID = -(2 ** 63)
+CLICK_MARKER_ID = -(2 ** 63) + 1
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -124,21 +128,19 @@ def watermarked_pairs(impressions: DataFrame, clicks: DataFrame, how: str,
                       within_seconds: int = 60) -> DataFrame:
     """Stream-stream interval join of shaped, watermarked impressions and clicks.
 
-    Keys are the ad id and the minute bucket (each click is offered to the
-    two buckets it can match), so one busy ad spreads over state partitions;
-    the time range on the event-time columns lets Spark evict state.
+    State is keyed by ad id and bounded in time: the range condition on the
+    two event-time columns lets Spark evict an impression once the click
+    watermark passes its time plus the bound, and a click once the
+    impression watermark passes its time.  Each input row enters the join
+    once, so the operator's late-row count is a count of input rows.
     """
-    width = within_seconds * 1_000_000
     imp = (attribution.shape_impressions(impressions, keep=("campaignId",))
-           .withWatermark("impressionTime", IMPRESSION_LATENESS)
-           .withColumn("__ib", bucket_of(micros("impressionTime"), width)))
+           .withWatermark("impressionTime", IMPRESSION_LATENESS))
     clk = attribution.shape_clicks(clicks).withWatermark("clickTime", CLICK_LATENESS)
-    cb = bucket_of(micros("clickTime"), width)
-    clk = clk.withColumn("__cb", F.explode(F.array(cb - F.lit(1), cb)))
-    cond = ((imp["impressionAdId"] == clk["clickAdId"]) & (imp["__ib"] == clk["__cb"])
+    cond = ((imp["impressionAdId"] == clk["clickAdId"])
             & (clk["clickTime"] >= imp["impressionTime"])
             & (clk["clickTime"] <= imp["impressionTime"] + F.expr(f"INTERVAL {within_seconds} SECONDS")))
-    return imp.join(clk, cond, how).drop("__ib", "__cb")
+    return imp.join(clk, cond, how)
 
 
 class AttributionJob:
@@ -192,7 +194,7 @@ class AttributionJob:
         raise ValueError(f"unknown attribution kind {self.kind}")
 
     def _click_through(self, imp: DataFrame, clk: DataFrame) -> DataFrame:
-        distinct = (imp.where(F.col("adId").isNotNull() | (F.col("impressionTime") >= F.lit(END_OF_INPUT)))
+        distinct = (imp.where(F.col("adId").isNotNull())
                     .withWatermark("impressionTime", IMPRESSION_LATENESS)
                     .dropDuplicatesWithinWatermark(["adId", "impressionTime", "campaignId"]))
         pairs = watermarked_pairs(distinct, clk, "left_outer")
@@ -213,15 +215,24 @@ class AttributionJob:
         self.progress += progress_rows(query)
 
     def finish(self, timeout_s: float = 3600.0) -> None:
-        """Mark the end of input on both sides and release what is left."""
-        if self.kind != "key_join":
-            marker_i = [(None, END_OF_INPUT, None, END_OF_INPUT)]
-            marker_c = [(None, END_OF_INPUT, END_OF_INPUT)]
+        """Mark the end of input on both sides and release what is left.
+
+        The first marker moves the watermark past every event when its
+        trigger ends; an available-now run stops there, so a second marker
+        starts the trigger that applies the new watermark and emits the
+        expired unmatched rows.
+        """
+        if self.kind == "key_join":
+            self.run(timeout_s)
+            return
+        for _ in range(2):
+            marker_i = [(IMPRESSION_MARKER_ID, END_OF_INPUT, None, END_OF_INPUT)]
+            marker_c = [(CLICK_MARKER_ID, END_OF_INPUT, END_OF_INPUT)]
             self.spark.createDataFrame(marker_i, IMPRESSION_SCHEMA).write.mode("append") \
                 .parquet(self.control_impressions)
             self.spark.createDataFrame(marker_c, CLICK_SCHEMA).write.mode("append") \
                 .parquet(self.control_clicks)
-        self.run(timeout_s)
+            self.run(timeout_s)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.output)
