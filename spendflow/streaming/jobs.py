@@ -194,19 +194,28 @@ class AttributionJob:
         raise ValueError(f"unknown attribution kind {self.kind}")
 
     def _click_through(self, imp: DataFrame, clk: DataFrame) -> DataFrame:
-        distinct = (imp.where(F.col("adId").isNotNull())
-                    .withWatermark("impressionTime", IMPRESSION_LATENESS)
-                    .dropDuplicatesWithinWatermark(["adId", "impressionTime", "campaignId"]))
-        pairs = watermarked_pairs(distinct, clk, "left_outer")
-        # One row per impression: 1 if any click matched.  Rows of one
-        # impression share its time, so the flag is reduced per impression
-        # inside the hourly aggregation through a max over a per-row key.
-        flagged = pairs.select("campaignId", "impressionAdId", "impressionTime",
-                               F.col("clickTime").isNotNull().cast("int").alias("clicked"))
-        hourly = (flagged.groupBy("campaignId", "impressionAdId", "impressionTime",
-                                  F.window("impressionTime", "1 hour").alias("window"))
-                  .agg(F.max("clicked").alias("clicked")))
-        return hourly
+        """Distinct impressions (repeats dropped within the watermark), the
+        ones a click follows within the bound (a semi join emits each once),
+        and their counts per campaign-hour, appended once the hour closes."""
+        distinct = (imp.withWatermark("impressionTime", IMPRESSION_LATENESS)
+                    .dropDuplicatesWithinWatermark(["adId", "impressionTime", "campaignId"])
+                    .where(F.col("adId").isNotNull()))
+        shaped = attribution.shape_impressions(distinct, keep=("campaignId",))
+        clicks = attribution.shape_clicks(clk).withWatermark("clickTime", CLICK_LATENESS)
+        cond = ((shaped["impressionAdId"] == clicks["clickAdId"])
+                & (clicks["clickTime"] >= shaped["impressionTime"])
+                & (clicks["clickTime"] <= shaped["impressionTime"] + F.expr("INTERVAL 60 SECONDS")))
+        clicked = shaped.join(clicks, cond, "left_semi")
+        tagged = (shaped.select("campaignId", "impressionTime", F.lit(1).alias("i"), F.lit(0).alias("c"))
+                  .unionByName(clicked.select("campaignId", "impressionTime",
+                                              F.lit(0).alias("i"), F.lit(1).alias("c"))))
+        hourly = tagged.groupBy("campaignId", F.window("impressionTime", "1 hour").alias("window")) \
+                       .agg(F.sum("i").cast("long").alias("impressions"),
+                            F.sum("c").cast("long").alias("clicked_impressions"))
+        return hourly.select("campaignId", F.col("window.start").alias("window_start"),
+                             F.col("window.end").alias("window_end"), "impressions",
+                             "clicked_impressions",
+                             (F.col("clicked_impressions") / F.col("impressions")).alias("click_through"))
 
     def run(self, timeout_s: float = 3600.0) -> None:
         """Process every file that has landed so far."""
