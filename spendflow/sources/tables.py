@@ -8,6 +8,7 @@ Catalyst prunes the scan to those columns and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Invoice lines as they land in the daily files, without the file name.
@@ -98,3 +99,28 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Name ``df`` for SQL as a session temporary view and return it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def with_source_file(df: DataFrame, base: str) -> DataFrame:
+    """Add ``SourceFile``: each row's file path relative to the folder
+    ``base`` (a fully qualified URI prefix), taken from the file metadata."""
+    prefix = base.rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    relative = F.when(F.startswith(path, F.lit(prefix)),
+                      F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+    return df.withColumn("SourceFile", relative)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the fully qualified URI Spark reports for files in it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def read_daily_files(spark: SparkSession, landing: str, pattern: str = "by-day/*.csv",
+                     schema: T.StructType | None = None) -> DataFrame:
+    """All headed daily CSV files below ``landing`` as one table, with the
+    file each row came from; types are inferred unless ``schema`` is given."""
+    df = read_csv(spark, f"{landing.rstrip('/')}/{pattern}", schema)
+    return with_source_file(df, qualified(spark, landing))

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from spendflow.operators import attribution, rows, spend, stats
 from spendflow.plans.retail import RETAIL_COLUMNS, approx_distinct_stock_per_window, spend_per_window
 from spendflow.sources.files import csv_stream, file_stream
-from spendflow.sources.tables import CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA
+from spendflow.sources.tables import (CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA,
+                                      qualified, with_source_file)
 from spendflow.streaming.runner import drain, progress_rows
 from spendflow.streaming.sinks import CompleteTable, append_files, upsert_groups
 
@@ -38,14 +39,6 @@ IMPRESSION_MARKER_ID = -(2 ** 63)
 CLICK_MARKER_ID = -(2 ** 63) + 1
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI Spark reports for files in it."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
-
-
 # ----------------------------------------------------------------- retail
 
 def retail_line_stream(spark: SparkSession, landing: str, pattern: str = "by-day/*.csv",
@@ -54,11 +47,7 @@ def retail_line_stream(spark: SparkSession, landing: str, pattern: str = "by-day
     schema, with ``SourceFile`` set to each file's path relative to ``landing``."""
     raw = csv_stream(spark, f"{landing.rstrip('/')}/{pattern}", RETAIL_FILE_SCHEMA,
                      files_per_trigger)
-    base = qualified(spark, landing) + "/"
-    path = F.col("_metadata.file_path")
-    source = F.when(F.startswith(path, F.lit(base)), F.substring(path, len(base) + 1, 1 << 20)) \
-              .otherwise(path)
-    return raw.withColumn("SourceFile", source).select(*RETAIL_COLUMNS)
+    return with_source_file(raw, qualified(spark, landing)).select(*RETAIL_COLUMNS)
 
 
 def retail_aggregate(lines: DataFrame, kind: str) -> DataFrame:
@@ -245,3 +234,19 @@ class AttributionJob:
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.output)
+
+    def report(self) -> DataFrame:
+        """Per trigger: impression and click rows read (markers included),
+        the watermark in effect, and rows the join dropped as late."""
+        rows = []
+        for p in self.progress:
+            imp = clk = 0
+            for desc, n in zip(p["sources"], p["input_rows"]):
+                if "/control/clicks" in desc or self.clicks_folder.rstrip("/") in desc:
+                    clk += n
+                else:
+                    imp += n
+            rows.append((p["batch_id"], p["watermark"], imp, clk, p["rows_dropped_by_watermark"]))
+        return self.spark.createDataFrame(
+            rows, "batch_id bigint, watermark string, impression_rows bigint, click_rows bigint, "
+                  "rows_dropped_by_watermark bigint")

@@ -38,6 +38,7 @@ def progress_rows(query: StreamingQuery) -> list[dict]:
             "batch_id": p.get("batchId"),
             "watermark": (p.get("eventTime") or {}).get("watermark"),
             "input_rows": [src.get("numInputRows", 0) for src in p.get("sources", [])],
+            "sources": [src.get("description", "") for src in p.get("sources", [])],
             "rows_dropped_by_watermark": sum(o.get("numRowsDroppedByWatermark", 0) for o in ops),
             "state_rows": sum(o.get("numRowsTotal", 0) for o in ops),
         })
