@@ -1,4 +1,4 @@
-"""Batch queries against their reference SQL run by DuckDB on the same tables."""
+"""Batch queries against their expected-result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, query, sql, folder):
+def test_matches_expected_sql(spark, query, sql, folder):
     from tests.conftest import data_root
     root = os.path.join(data_root(), folder)
     assert_same_rows(query(spark, root), root, sql)

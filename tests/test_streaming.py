@@ -145,6 +145,7 @@ def attribution_rows(df):
     return sorted(out, key=repr)
 
 
+# Made-up events for the test: (ad id, seconds after 2024-01-01 00:00 UTC).
 BOUNDARY_IMPRESSIONS = [(1, 0), (2, 0), (3, 0), (4, 10), (5, 10), (6, 20), (None, 20)]
 BOUNDARY_CLICKS = [(1, 0), (2, 60), (3, 61), (4, 5), (5, 20), (5, 30), (7, 30), (None, 25)]
 
