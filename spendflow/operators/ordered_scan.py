@@ -18,6 +18,9 @@ passes the driver (the cut points) and the only broadcast.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,18 @@ def range_cuts(values: DataFrame, column: str, ranges: int) -> list[float]:
     return sorted(set(cuts))
 
 
+def assign_range(df: DataFrame, column: str, cuts: list[float], alias: str) -> DataFrame:
+    """Add ``alias``: the number of cut points at or below ``column``, found
+    by binary search in the JVM (Spark's Bucketizer)."""
+    if not cuts:
+        return df.withColumn(alias, F.lit(0))
+    splits = [-math.inf] + list(cuts) + [math.inf]
+    tmp = "__range_input"
+    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=alias, handleInvalid="keep")
+    out = bucketizer.transform(df.withColumn(tmp, F.col(column).cast("double")))
+    return out.withColumn(alias, F.col(alias).cast("int")).drop(tmp)
+
+
 def prior_max(df: DataFrame, order_col: str, value_col: str, alias: str = "prior_max",
               group_col: str | None = None, ranges: int | None = None) -> DataFrame:
     """Add ``alias``: the max of ``value_col`` (a timestamp) over rows of the
@@ -54,9 +69,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, alias: str = "prior
                .withColumn(_VAL, F.unix_micros(F.col(value_col))))
     distinct = keyed.groupBy(_GRP, _ORD).agg(F.max(_VAL).alias(_GMAX))
     cuts = range_cuts(distinct.select(F.col(_ORD).cast("double").alias(_ORD)), _ORD, n)
-    cut_array = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<bigint>")
-    ranged = distinct.withColumn(
-        _PID, F.size(F.filter(cut_array, lambda c: c <= F.col(_ORD))))
+    ranged = assign_range(distinct, _ORD, cuts, _PID)
     earlier_in_range = (Window.partitionBy(_PID, _GRP).orderBy(_ORD)
                         .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn(_LOCAL, F.max(_GMAX).over(earlier_in_range))
