@@ -23,6 +23,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spendflow.operators import attribution, rows, spend, stats
 from spendflow.plans.retail import RETAIL_COLUMNS, approx_distinct_stock_per_window, spend_per_window
@@ -78,6 +79,15 @@ def run_complete(spark: SparkSession, lines: DataFrame, kind: str, table_path: s
     return table
 
 
+def start_complete(spark: SparkSession, lines: DataFrame, kind: str, table_path: str,
+                   checkpoint: str, name: str) -> tuple[CompleteTable, StreamingQuery]:
+    """Start a continuously running complete-mode aggregate published under
+    ``name``; the caller reads it with ``snapshot`` and stops the query."""
+    table = CompleteTable(table_path, name)
+    query = table.writer(retail_aggregate(lines, kind), checkpoint).queryName(name).start()
+    return table, query
+
+
 def ingest(stream: DataFrame, table_path: str, checkpoint: str,
            name: str | None = None) -> None:
     """Drain ``stream`` into the Parquet table ``table_path``, every row kept."""

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spendflow.session import checkpoint_root
+
 VERSION_PREFIX = "version="
 
 
@@ -126,6 +128,7 @@ def upsert_groups(path: str, keys: Sequence[str], value: str, day_of: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        checkpoint_root(spark)
         delta = delta_of(batch).withColumn("day", F.to_date(F.col(day_of)))
         days = [r[0] for r in delta.select("day").distinct().collect()]
         if not days:
