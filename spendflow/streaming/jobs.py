@@ -30,7 +30,7 @@ from spendflow.plans.retail import RETAIL_COLUMNS, approx_distinct_stock_per_win
 from spendflow.sources.files import csv_stream, file_stream
 from spendflow.sources.tables import (CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA,
                                       qualified, with_source_file)
-from spendflow.streaming.runner import drain, progress_rows
+from spendflow.streaming.runner import drain, progress_rows, start_with_partitions
 from spendflow.streaming.sinks import CompleteTable, append_files, upsert_groups
 
 IMPRESSION_LATENESS = "10 seconds"
@@ -72,20 +72,23 @@ def retail_aggregate(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def run_complete(spark: SparkSession, lines: DataFrame, kind: str, table_path: str,
-                 checkpoint: str, name: str | None = None) -> CompleteTable:
+                 checkpoint: str, name: str | None = None,
+                 state_partitions: int | None = None) -> CompleteTable:
     """Drain the line stream into a complete-mode table of aggregate ``kind``."""
     table = CompleteTable(table_path, name)
-    drain(table.writer(retail_aggregate(lines, kind), checkpoint), name=name)
+    drain(table.writer(retail_aggregate(lines, kind), checkpoint), name=name,
+          state_partitions=state_partitions)
     return table
 
 
 def start_complete(spark: SparkSession, lines: DataFrame, kind: str, table_path: str,
-                   checkpoint: str, name: str) -> tuple[CompleteTable, StreamingQuery]:
+                   checkpoint: str, name: str,
+                   state_partitions: int | None = None) -> tuple[CompleteTable, StreamingQuery]:
     """Start a continuously running complete-mode aggregate published under
     ``name``; the caller reads it with ``snapshot`` and stops the query."""
     table = CompleteTable(table_path, name)
-    query = table.writer(retail_aggregate(lines, kind), checkpoint).queryName(name).start()
-    return table, query
+    writer = table.writer(retail_aggregate(lines, kind), checkpoint).queryName(name)
+    return table, start_with_partitions(writer, state_partitions)
 
 
 def ingest(stream: DataFrame, table_path: str, checkpoint: str,
@@ -152,7 +155,8 @@ class AttributionJob:
     """
 
     def __init__(self, spark: SparkSession, impressions_folder: str, clicks_folder: str,
-                 work: str, kind: str = "left_outer", files_per_trigger: int | None = 1):
+                 work: str, kind: str = "left_outer", files_per_trigger: int | None = 1,
+                 state_partitions: int | None = None):
         self.spark = spark
         self.kind = kind
         self.work = work.rstrip("/")
@@ -163,6 +167,7 @@ class AttributionJob:
         self.impressions_folder = impressions_folder
         self.clicks_folder = clicks_folder
         self.files_per_trigger = files_per_trigger
+        self.state_partitions = state_partitions
         self.progress: list[dict] = []
         for folder, schema in ((self.control_impressions, IMPRESSION_SCHEMA),
                                (self.control_clicks, CLICK_SCHEMA)):
@@ -219,7 +224,7 @@ class AttributionJob:
     def run(self, timeout_s: float = 3600.0) -> None:
         """Process every file that has landed so far."""
         writer = append_files(self.plan(), self.output, self.checkpoint)
-        query = drain(writer, timeout_s=timeout_s)
+        query = drain(writer, timeout_s=timeout_s, state_partitions=self.state_partitions)
         self.progress += progress_rows(query)
 
     def finish(self, timeout_s: float = 3600.0) -> None:

@@ -9,15 +9,32 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def start_with_partitions(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a stateful query started for the first time keeps
+    ``state_partitions`` state partitions for its whole life (the count is
+    stored in its checkpoint), whatever the session's shuffle setting."""
+    spark = SparkSession.getActiveSession()
+    if not state_partitions or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def drain(writer: DataStreamWriter, name: str | None = None,
-          timeout_s: float = 3600.0) -> StreamingQuery:
+          timeout_s: float = 3600.0, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait for it to end."""
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    query = start_with_partitions(writer.trigger(availableNow=True), state_partitions)
     if not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {name or query.id} still running after {timeout_s} s")
