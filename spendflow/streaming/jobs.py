@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendflow.operators import attribution, rows, spend, stats
+from spendflow.operators import attribution, stats
 from spendflow.plans.retail import RETAIL_COLUMNS, approx_distinct_stock_per_window, spend_per_window
 from spendflow.sources.files import csv_stream, file_stream
 from spendflow.sources.tables import (CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA,
