@@ -68,7 +68,7 @@ class CompleteTable:
         batch.write.mode("overwrite").parquet(target)
         spark = batch.sparkSession
         if self.name:
-            spark.read.parquet(target).createOrReplaceGlobalTempView(self.name)
+            spark.read.schema(batch.schema).parquet(target).createOrReplaceGlobalTempView(self.name)
         # Earlier versions written by this run are superseded; drop them.
         fs, _ = _fs(spark, self.path)
         for old in self._written:
