@@ -208,3 +208,18 @@ def test_append_sink_restart_keeps_multiset(spark):
     stream = spark.readStream.schema(CLICK_SCHEMA).parquet(src)
     drain(append_files(stream, f"{work}/t", f"{work}/c"))
     assert spark.read.parquet(f"{work}/t").count() == 4
+
+
+def test_live_table_is_readable_by_name_while_running(spark):
+    from spendflow.streaming.sinks import snapshot
+    folder, work = fresh("land"), fresh("work")
+    land_text(folder, [("by-day/2024-01-01.csv", DAY_1), ("by-day/2024-01-02.csv", DAY_2)])
+    lines = jobs.retail_line_stream(spark, folder)
+    _, query = jobs.start_complete(spark, lines, "hourly_spend", f"{work}/t", f"{work}/c",
+                                   "hourly_live_test", state_partitions=2)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert hourly_rows(snapshot(spark, "hourly_live_test")) == HOURLY
+    finally:
+        query.stop()
