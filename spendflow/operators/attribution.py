@@ -123,9 +123,18 @@ def late_rows(events: DataFrame, event_time: str, arrival: str, allowance_us: in
 def late_ad_events(impressions: DataFrame, clicks: DataFrame,
                    impression_allowance_us: int = 10_000_000,
                    click_allowance_us: int = 20_000_000) -> DataFrame:
-    """Impression and click rows a watermark with these allowances may drop."""
-    imp = late_rows(impressions.select("adId", "impressionTime", "receivedAt"),
-                    "impressionTime", "receivedAt", impression_allowance_us, "impression")
-    clk = late_rows(clicks.select("adId", "clickTime", "receivedAt"),
-                    "clickTime", "receivedAt", click_allowance_us, "click")
-    return imp.unionByName(clk)
+    """Impression and click rows a watermark with these allowances may drop.
+
+    Both logs go through one prefix scan grouped by stream, so they share
+    one sampling pass and one set of shuffles."""
+    events = (impressions.select(F.lit("impression").alias("stream"), "adId",
+                                 F.col("impressionTime").alias("event_time"), "receivedAt")
+              .unionByName(clicks.select(F.lit("click").alias("stream"), "adId",
+                                         F.col("clickTime").alias("event_time"), "receivedAt")))
+    scanned = prior_max(events, "receivedAt", "event_time", alias="__prior", group_col="stream")
+    allowance = F.when(F.col("stream") == "impression", F.lit(impression_allowance_us)) \
+                 .otherwise(F.lit(click_allowance_us))
+    lateness = (micros("__prior") - allowance - micros("event_time")) / F.lit(1_000_000.0)
+    return (scanned.where(F.col("__prior").isNotNull() & (lateness > 0))
+            .select("stream", "adId", "event_time", "receivedAt",
+                    lateness.alias("lateness_seconds")))
