@@ -164,7 +164,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size:
     """The pairs (a, b) of sets with ``100 * overlap >= percent * union``.
 
     Sketches first rule out pairs that differ too much for certain. For the
-    others the overlap is counted fragment by fragment and summed.
+    others the overlap is counted fragment by fragment and summed. The first
+    fragment goes ahead: a pair that could not reach the limit even if all the
+    rest agreed needs no further counts.
     """
     about = sets.select("set", "n", "bits")
     a = about.toDF("a", "n_a", "bits_a")
@@ -172,30 +174,53 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size:
     apart = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(SKETCH_WORDS)), F.lit(0))
     near = pairs.distinct().join(a, "a").join(b, "b").filter(apart <= _most_apart(F.col("n_a"), F.col("n_b"), percent))
     near = written(near.select("a", "b", "n_a", "n_b"), "pairs")
-    needed = near.select(F.col("a").alias("set")).union(near.select("b")).distinct()
+
+    def enough(overlap: Column) -> Column:
+        return 100 * overlap >= percent * (F.col("n_a") + F.col("n_b") - overlap)
+
+    ahead = _overlaps(near, sets, documents, size, range(1))
+    most = F.col("overlap") + F.least(F.col("n_a") - F.col("held_a"), F.col("n_b") - F.col("held_b"))
+    open_ = written(ahead.filter(enough(most)).select("a", "b", "n_a", "n_b", F.col("overlap").alias("so_far")), "pairs")
+    rest = _overlaps(open_, sets, documents, size, range(1, FRAGMENTS)).select("a", "b", "overlap")
+    return open_.join(rest, ["a", "b"]).filter(enough(F.col("so_far") + F.col("overlap"))).select("a", "b")
+
+
+def _overlaps(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, which: range) -> DataFrame:
+    """``pairs`` with how many n-grams of the given fragments both sets hold (overlap), and each (held_a, held_b)."""
+    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     chosen = written(sets.join(needed, "set").select("set", "doc_id"), "compared")
-    fragments = written(_fragments(documents.join(_small(chosen), "doc_id").select("set", "text"), size), "fragments")
-    left = fragments.toDF("a", "fragment", "grams_a")
-    right = fragments.toDF("b", "fragment", "grams_b")
-    common = near.join(left, "a").join(right, ["b", "fragment"])
-    common = common.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
-    overlap = common.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("overlap"))
-    return overlap.filter(100 * F.col("overlap") >= percent * (F.col("n_a") + F.col("n_b") - F.col("overlap"))).select("a", "b")
+    texts = documents.join(_small(chosen), "doc_id").select("set", "text")
+    fragments = written(_fragments(texts, size, which), "fragments")
+    common = pairs.select("a", "b").join(fragments.toDF("a", "fragment", "grams_a"), "a")
+    common = common.join(fragments.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
+    parts = common.select(
+        "a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"), F.size("grams_a").alias("in_a"), F.size("grams_b").alias("in_b")
+    )
+    # A set whose document was given twice meets its partner twice.
+    parts = parts.groupBy("a", "b", "fragment").agg(*[F.max(c).alias(c) for c in ("part", "in_a", "in_b")])
+    total = parts.groupBy("a", "b").agg(F.sum("part").alias("overlap"), F.sum("in_a").alias("held_a"), F.sum("in_b").alias("held_b"))
+    return pairs.join(total, ["a", "b"])
 
 
-def _fragments(texts: DataFrame, size: int) -> DataFrame:
-    """(set, fragment, grams): each text's n-grams, cut at fixed places of the global order."""
+def _fragments(texts: DataFrame, size: int, which: range) -> DataFrame:
+    """(set, fragment, grams): the given fragments of each text's n-grams, cut at fixed places of one global order."""
+    step = 1 << 64 - FRAGMENTS.bit_length() + 1
+    edges = np.array([k * step for k in [*which, which.stop] if k < FRAGMENTS], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64)) << np.uint64(64 - FRAGMENTS.bit_length() + 1)
         for batch in batches:
-            found = list(_sets(batch.column("text"), size))
-            ends = [np.concatenate([[0], np.searchsorted(x, cuts), [len(x)]]) for x in found]
-            offsets = np.concatenate([[0], np.cumsum([b - a for e in ends for a, b in zip(e[:-1], e[1:], strict=True)])])
-            flat = np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64)
+            parts: list[np.ndarray] = []
+            names = []
+            for name, grams in zip(batch.column("set").to_pylist(), _sets(batch.column("text"), size), strict=True):
+                if not len(grams) or _set_id(grams) != name:
+                    continue  # another text of the same doc_id
+                names.append(name)
+                parts += np.split(grams, np.searchsorted(grams, edges))[1 : len(which) + 1]
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])])
+            flat = np.concatenate(parts or [np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.record_batch({
-                "set": pa.array(np.repeat(batch.column("set").to_numpy(), FRAGMENTS)),
-                "fragment": pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(found))),
+                "set": pa.array(np.repeat(np.array(names, np.int64), len(which))),
+                "fragment": pa.array(np.tile(np.array(which, np.int32), len(names))),
                 "grams": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)),
             })
 
@@ -309,7 +334,10 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id, with its own columns.
 
-    Of several rows with that doc_id one stays. Documents without words stay.
+    Of several rows with that doc_id one stays. Documents without words stay,
+    and so do all without a doc_id.
     """
-    kept = group_near_duplicates(documents, size, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return documents.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = documents.filter(F.col("doc_id").isNotNull())
+    kept = group_near_duplicates(named, size, percent).filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    one = named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one.unionByName(documents.filter(F.col("doc_id").isNull()))
