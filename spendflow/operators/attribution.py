@@ -81,12 +81,13 @@ def hourly_click_through(impressions: DataFrame, clicks: DataFrame,
                          within_us: int = ONE_MINUTE_US) -> DataFrame:
     """Per campaign and window of impression time: distinct impressions, those
     with at least one click within the bound, and their ratio."""
-    imp = shape_impressions(distinct_impressions(impressions), keep=("campaignId",))
-    clicked = attribute(imp, shape_clicks(clicks), within_us, "left_semi")
-    tagged = (imp.withColumn("__clicked", F.lit(0))
-                 .unionByName(clicked.withColumn("__clicked", F.lit(1))))
-    agg = tagged.groupBy("campaignId", F.window("impressionTime", duration).alias("window")).agg(
-        F.sum(1 - F.col("__clicked")).cast("long").alias("impressions"),
+    imp = shape_impressions(impressions.where(F.col("adId").isNotNull()), keep=("campaignId",))
+    pairs = attribute(imp, shape_clicks(clicks), within_us, "left_outer")
+    # Repeated log rows and further clicks collapse into one row per impression.
+    distinct = pairs.groupBy("impressionAdId", "impressionTime", "campaignId").agg(
+        F.max(F.col("clickTime").isNotNull().cast("int")).alias("__clicked"))
+    agg = distinct.groupBy("campaignId", F.window("impressionTime", duration).alias("window")).agg(
+        F.count(F.lit(1)).alias("impressions"),
         F.sum("__clicked").cast("long").alias("clicked_impressions"))
     return agg.select("campaignId", *window_columns("window"), "impressions",
                       "clicked_impressions",
@@ -109,17 +110,6 @@ def click_delay_by_campaign(impressions: DataFrame, clicks: DataFrame,
         F.max(delay).alias("max_delay_seconds"))
 
 
-def late_rows(events: DataFrame, event_time: str, arrival: str, allowance_us: int,
-              stream: str) -> DataFrame:
-    """Rows whose event time is more than the allowance behind the largest
-    event time among rows that arrived strictly earlier in the same table."""
-    scanned = prior_max(events, arrival, event_time, alias="__prior")
-    lateness = (micros("__prior") - F.lit(allowance_us) - micros(event_time)) / F.lit(1_000_000.0)
-    return (scanned.where(F.col("__prior").isNotNull() & (lateness > 0))
-            .select(F.lit(stream).alias("stream"), "adId", F.col(event_time).alias("event_time"),
-                    F.col(arrival).alias("receivedAt"), lateness.alias("lateness_seconds")))
-
-
 def late_ad_events(impressions: DataFrame, clicks: DataFrame,
                    impression_allowance_us: int = 10_000_000,
                    click_allowance_us: int = 20_000_000) -> DataFrame:

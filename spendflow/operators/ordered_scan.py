@@ -76,9 +76,9 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, alias: str = "prior
     per_range = ranged.groupBy(_PID, _GRP).agg(F.max(_GMAX).alias(_RMAX))
     earlier_ranges = (Window.partitionBy(_GRP).orderBy(_PID)
                       .rowsBetween(Window.unboundedPreceding, -1))
-    # At most (cut points + 1) rows per group: small whatever the data size.
+    # At most (cut points + 1) rows per group; Spark broadcasts them if that is little.
     before = per_range.select(_PID, _GRP, F.max(_RMAX).over(earlier_ranges).alias(_BEFORE))
-    prior = (local.join(F.broadcast(before), on=[_PID, _GRP], how="left")
+    prior = (local.join(before, on=[_PID, _GRP], how="left")
                   .select(_GRP, _ORD, F.greatest(_LOCAL, _BEFORE).alias(alias)))
     out = keyed.join(prior, on=[_GRP, _ORD], how="left")
     return out.withColumn(alias, F.timestamp_micros(F.col(alias))).drop(_GRP, _ORD, _VAL)

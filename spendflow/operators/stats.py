@@ -126,17 +126,24 @@ def invoice_statistics(df: DataFrame, invoice: str = "InvoiceNo",
 def batch_summary(df: DataFrame, stock: str = "StockCode", quantity: str = "Quantity",
                   price: str = "UnitPrice", rsd: float = 0.02) -> DataFrame:
     """One row: stock code counts (non-NULL, exact and approximate distinct),
-    quantity count, sum, average, mean and ratio, and the largest line cost."""
+    quantity count, sum, average, mean and ratio, and the largest line cost.
+
+    Lines are summed up per stock code first, so the distinct counts only see
+    each code once."""
     q = F.col(quantity)
-    row = df.agg(
-        F.count(stock).alias("stock_count"),
-        F.count_distinct(stock).alias("stock_distinct"),
-        F.approx_count_distinct(stock, rsd).alias("stock_approx_distinct"),
-        F.count(q).alias("quantity_count"),
-        F.sum(q.cast("long")).alias("quantity_sum"),
-        F.avg(q).alias("quantity_avg"),
-        F.expr(f"mean(`{quantity}`)").alias("quantity_mean"),
-        F.max(line_cost(quantity, price)).alias("max_line_cost"))
+    by_code = df.groupBy(F.col(stock).alias("code")).agg(
+        F.count(stock).alias("lines"), F.count(q).alias("n"), F.sum(q.cast("long")).alias("total"),
+        F.max(line_cost(quantity, price)).alias("most"))
+    average = F.try_divide(F.sum("total").cast("double"), F.sum("n").cast("double"))
+    row = by_code.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("stock_count"),
+        F.count("code").alias("stock_distinct"),
+        F.approx_count_distinct("code", rsd).alias("stock_approx_distinct"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("quantity_count"),
+        F.sum("total").alias("quantity_sum"),
+        average.alias("quantity_avg"),
+        average.alias("quantity_mean"),
+        F.max("most").alias("max_line_cost"))
     return row.select(
         "stock_count", "stock_distinct", "stock_approx_distinct", "quantity_count",
         "quantity_sum", "quantity_avg", "quantity_mean",

@@ -13,12 +13,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package expects.  Adaptive execution re-plans
 # joins and aggregates from runtime sizes, merges small shuffle partitions and
-# splits skewed ones; UTC keeps daily windows on UTC days.
+# splits skewed ones; UTC keeps daily windows on UTC days.  Streaming state lies
+# in RocksDB, on disk, as some jobs keep a row for every key they have seen.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -38,12 +41,6 @@ def build_session(master: str | None = None, app_name: str = "spendflow",
     return builder.getOrCreate()
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, as configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -14,14 +14,19 @@ from pyspark.sql import types as T
 from spendflow.sources.tables import CSV_OPTIONS
 
 
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 fmt: str = "parquet", files_per_trigger: int | None = None,
                 **options: str) -> DataFrame:
     """A streaming DataFrame over the files arriving in ``path``.
 
     A streaming file source needs its schema up front; it is never inferred.
+    Files are taken however old they are: by default Spark would skip those
+    dated a week before the newest one it has read.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     if files_per_trigger:

@@ -46,7 +46,11 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Options that make CSV text carry values unchanged: quoted fields may span
 # lines, nothing is trimmed, and an empty quoted string stays a string while an
-# empty unquoted field is NULL.
+# empty unquoted field is NULL (the parser hands those on as ``nullValue``, so
+# that must differ from the empty string).  A value that its column's type
+# cannot hold stops the read instead of turning into NULL.  Pass
+# ``multiLine="false"`` for large files without line breaks inside fields: one
+# file is then read by many tasks.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -54,7 +58,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
-    "mode": "PERMISSIVE",
+    "nullValue": "\u0001",
+    "mode": "FAILFAST",
 }
 
 

@@ -39,6 +39,9 @@ END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 IMPRESSION_MARKER_ID = -(2 ** 63)
 CLICK_MARKER_ID = -(2 ** 63) + 1
 
+REPORT_SCHEMA = ("batch_id bigint, watermark string, impression_rows bigint, click_rows bigint, "
+                 "rows_dropped_by_watermark bigint")
+
 
 # ----------------------------------------------------------------- retail
 
@@ -168,7 +171,7 @@ class AttributionJob:
         self.clicks_folder = clicks_folder
         self.files_per_trigger = files_per_trigger
         self.state_partitions = state_partitions
-        self.progress: list[dict] = []
+        self.progress = f"{self.work}/progress"
         for folder, schema in ((self.control_impressions, IMPRESSION_SCHEMA),
                                (self.control_clicks, CLICK_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
@@ -221,11 +224,29 @@ class AttributionJob:
                              "clicked_impressions",
                              (F.col("clicked_impressions") / F.col("impressions")).alias("click_through"))
 
+    def _finished(self):
+        """Hadoop file system and path of the marker that ``finish`` leaves."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.work}/finished")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
     def run(self, timeout_s: float = 3600.0) -> None:
-        """Process every file that has landed so far."""
+        """Process every file that has landed so far.
+
+        Not possible after ``finish``: the watermark then lies behind every
+        event, and all new rows would be dropped as late.
+        """
+        fs, marker = self._finished()
+        if fs.exists(marker):
+            raise RuntimeError(f"the job in {self.work} has been finished and takes no more input; start one in a new folder")
+        self._run(timeout_s)
+
+    def _run(self, timeout_s: float) -> None:
         writer = append_files(self.plan(), self.output, self.checkpoint)
         query = drain(writer, timeout_s=timeout_s, state_partitions=self.state_partitions)
-        self.progress += progress_rows(query)
+        rows = [(p["batch_id"], p["watermark"], *self._rows_by_side(p), p["rows_dropped_by_watermark"])
+                for p in progress_rows(query)]
+        if rows:
+            self.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(self.progress)
 
     def finish(self, timeout_s: float = 3600.0) -> None:
         """Mark the end of input on both sides and release what is left.
@@ -238,6 +259,8 @@ class AttributionJob:
         if self.kind == "key_join":
             self.run(timeout_s)
             return
+        fs, marker = self._finished()
+        fs.create(marker, True).close()
         for _ in range(2):
             marker_i = [(IMPRESSION_MARKER_ID, END_OF_INPUT, None, END_OF_INPUT)]
             marker_c = [(CLICK_MARKER_ID, END_OF_INPUT, END_OF_INPUT)]
@@ -245,23 +268,23 @@ class AttributionJob:
                 .parquet(self.control_impressions)
             self.spark.createDataFrame(marker_c, CLICK_SCHEMA).write.mode("append") \
                 .parquet(self.control_clicks)
-            self.run(timeout_s)
+            self._run(timeout_s)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.output)
 
+    def _rows_by_side(self, progress: dict) -> tuple[int, int]:
+        """Impression and click rows that one trigger read."""
+        imp = clk = 0
+        for desc, n in zip(progress["sources"], progress["input_rows"]):
+            if "/control/clicks" in desc or self.clicks_folder.rstrip("/") in desc:
+                clk += n
+            else:
+                imp += n
+        return imp, clk
+
     def report(self) -> DataFrame:
-        """Per trigger: impression and click rows read (markers included),
-        the watermark in effect, and rows the join dropped as late."""
-        rows = []
-        for p in self.progress:
-            imp = clk = 0
-            for desc, n in zip(p["sources"], p["input_rows"]):
-                if "/control/clicks" in desc or self.clicks_folder.rstrip("/") in desc:
-                    clk += n
-                else:
-                    imp += n
-            rows.append((p["batch_id"], p["watermark"], imp, clk, p["rows_dropped_by_watermark"]))
-        return self.spark.createDataFrame(
-            rows, "batch_id bigint, watermark string, impression_rows bigint, click_rows bigint, "
-                  "rows_dropped_by_watermark bigint")
+        """Per trigger of all completed runs: impression and click rows read
+        (markers included), the watermark in effect, and rows dropped as late.
+        Spark counts those for the join as a whole, not for each side."""
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.progress)

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+KEPT_TRIGGERS = 100_000
+
+
 def start_with_partitions(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
     """Start ``writer``; a stateful query started for the first time keeps
     ``state_partitions`` state partitions for its whole life (the count is
@@ -34,6 +37,9 @@ def drain(writer: DataStreamWriter, name: str | None = None,
     """Start ``writer`` with an available-now trigger and wait for it to end."""
     if name:
         writer = writer.queryName(name)
+    spark = SparkSession.getActiveSession()
+    if spark is not None:  # keep the figures of every trigger, not of the last hundred
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_TRIGGERS))
     query = start_with_partitions(writer.trigger(availableNow=True), state_partitions)
     if not query.awaitTermination(timeout_s):
         query.stop()

@@ -10,19 +10,20 @@
   its per-key deltas into the partitions it touches and rewrites only those.
   Rows remember the trigger that last changed them, so a replayed trigger
   does not count twice.
-* ``memory_table``: Spark's in-driver table, for small interactive results.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendflow.session import checkpoint_root
+from spendflow.session import work_dir
 
 VERSION_PREFIX = "version="
 
@@ -43,25 +44,22 @@ def append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     return writer
 
 
-def memory_table(df: DataFrame, name: str, mode: str, checkpoint: str) -> DataStreamWriter:
-    """A writer keeping the result in the driver as table ``name``; only for
-    results small enough to hold in one process."""
-    return (df.writeStream.format("memory").queryName(name).outputMode(mode)
-            .option("checkpointLocation", checkpoint))
-
-
 class CompleteTable:
     """The whole result of a complete-mode aggregation, one version per trigger.
 
     ``writer`` returns the stream writer; ``read`` returns the newest
     committed version; with ``name`` set, every new version is also
     published as the global temporary view ``global_temp.<name>``.
+
+    A superseded version stays for ``keep_seconds``, so that a query which
+    has opened it can finish.  Versions left by an earlier run stay for good.
     """
 
-    def __init__(self, path: str, name: str | None = None):
+    def __init__(self, path: str, name: str | None = None, keep_seconds: float = 3600.0):
         self.path = path.rstrip("/")
         self.name = name
-        self._written: list[str] = []
+        self.keep_seconds = keep_seconds
+        self._written: dict[str, float] = {}
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/{VERSION_PREFIX}{batch_id:012d}"
@@ -69,12 +67,16 @@ class CompleteTable:
         spark = batch.sparkSession
         if self.name:
             spark.read.schema(batch.schema).parquet(target).createOrReplaceGlobalTempView(self.name)
-        # Earlier versions written by this run are superseded; drop them.
         fs, _ = _fs(spark, self.path)
-        for old in self._written:
-            if old != target:
+        now = time.monotonic()
+        if self._written:
+            self._written[next(reversed(self._written))] = now  # superseded from now on
+        self._written.pop(target, None)
+        for old, superseded in list(self._written.items()):
+            if now - superseded > self.keep_seconds:
                 fs.delete(spark._jvm.org.apache.hadoop.fs.Path(old), True)
-        self._written = [target]
+                del self._written[old]
+        self._written[target] = now
 
     def writer(self, df: DataFrame, checkpoint: str) -> DataStreamWriter:
         return (df.writeStream.outputMode("complete").foreachBatch(self._write)
@@ -102,8 +104,7 @@ class CompleteTable:
 
 
 def snapshot(spark: SparkSession, name: str) -> DataFrame:
-    """The current rows of a live result table published under ``name``:
-    a memory sink's table or a ``CompleteTable`` view."""
+    """The current rows of a live result table published under ``name``."""
     if spark.catalog.tableExists(name):
         return spark.table(name)
     return spark.table(f"global_temp.{name}")
@@ -115,6 +116,12 @@ def _merge_sum(old: str, new: str) -> F.Column:
             .otherwise(F.coalesce(F.col(old), F.lit(0.0)) + F.coalesce(F.col(new), F.lit(0.0)))
 
 
+def _utc_day(time_column: str) -> F.Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    micros, day = F.unix_micros(F.col(time_column)), F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
 def upsert_groups(path: str, keys: Sequence[str], value: str, day_of: str,
                   delta_of: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging per-key sums into table ``path``.
@@ -128,17 +135,17 @@ def upsert_groups(path: str, keys: Sequence[str], value: str, day_of: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_root(spark)
-        delta = delta_of(batch).withColumn("day", F.to_date(F.col(day_of)))
+        delta = delta_of(batch).withColumn("day", _utc_day(day_of))
         days = [r[0] for r in delta.select("day").distinct().collect()]
         if not days:
             return
-        fs, p = _fs(spark, path)
         columns = keys + [c for c in delta.columns if c not in keys + [value, "day"]]
-        if fs.exists(p):
+        fs, p = _fs(spark, path)
+        # An interrupted first write leaves the folder without any day in it.
+        if fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(p, "day=*")):
             current = spark.read.parquet(path).where(F.col("day").isin(days))
         else:
-            current = spark.createDataFrame([], delta.schema.add("batch_id", "long"))
+            current = spark.createDataFrame([], T.StructType([*delta.schema, T.StructField("batch_id", T.LongType())]))
         cur = current.select(*[F.col(c).alias(f"o_{c}") for c in current.columns])
         cond = None
         for k in keys:
@@ -155,8 +162,13 @@ def upsert_groups(path: str, keys: Sequence[str], value: str, day_of: str,
             F.when(F.col("day").isNull(), F.col("o_batch_id"))
              .otherwise(F.greatest(F.col("o_batch_id"), F.lit(batch_id))).cast("long").alias("batch_id"),
             F.coalesce(F.col("day"), F.col("o_day")).alias("day"))
-        merged = merged.checkpoint()  # cut the read of the files it replaces
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("day").parquet(path))
+        # Written aside first, as it reads the files it replaces.
+        aside = work_dir(spark, "upsert")
+        merged.write.parquet(aside)
+        (spark.read.schema(merged.schema).parquet(aside)
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("day").parquet(path))
+        fs_aside, made = _fs(spark, aside)
+        fs_aside.delete(made, True)
 
     return merge

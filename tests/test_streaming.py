@@ -183,7 +183,7 @@ def test_late_rows_are_dropped(spark):
     job.finish()
     got = [r for r in attribution_rows(job.result()) if r[0] is None or r[0] >= 0]
     assert got == [(1, 0, None)]
-    assert sum(p["rows_dropped_by_watermark"] for p in job.progress) == 2
+    assert job.report().agg(F.sum("rows_dropped_by_watermark")).first()[0] == 2
 
 
 def test_key_join_stream_keeps_everything(spark):
