@@ -19,6 +19,8 @@ AROUND = (
     ("<footer>", "short", "</footer>"),
     ("<div class='footer'>", "short", "</div>"),
     ("<aside class='sidebar'>", "links", "</aside>"),
+    ("<aside>", "mixed", "</aside>"),
+    ("<aside class='{advert}'>", "mixed", "</aside>"),
     ("<div id='sidebar'>", "mixed", "</div>"),
     ("<div class='{advert}'>", "mixed", "</div>"),
     ("<div class='{notice}'>", "mixed", "</div>"),
@@ -73,7 +75,7 @@ def labelled_page(rng: random.Random) -> str:
         tag = rng.choice(("p", "p", "p", "p", "h2", "blockquote", "li", "pre", "td"))
         text = _text(rng, 1, rng.choice((3, 40, 120)))
         parts.append({"li": f"<ul><li>{text}</li></ul>", "td": f"<table><tr><td>{text}</td></tr></table>"}.get(tag, f"<{tag}>{text}</{tag}>"))
-        if rng.random() < 0.1:
+        if rng.random() < 0.25:
             parts.append(_around(rng, " data-main='0'"))
     body = "".join(parts)
     if rng.random() < 0.08:
