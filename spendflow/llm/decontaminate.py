@@ -8,18 +8,19 @@ word by word. Everything is plain DataFrame work.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Places that count (1) in windows of equal length.
-MASKS = ("110110011", "101011101")
-SPAN = len(MASKS[0])
-
 #: Words in the compared stretch, and how many of them must agree.
 STRETCH, AGREE = 13, 11
 
+#: Places that count (1) in the windows of items from so many words on. However
+#: the changed words that an item may have are placed, one window avoids them all.
+MASKS = {9: ("11111", "1101011"), STRETCH: ("110110011", "101011101", "111000111")}
+
 #: Benchmark items joined at a time; their seeds travel to every task.
 BLOCK_ITEMS = 20_000
 
@@ -34,17 +35,19 @@ def words_of(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeded(rows: DataFrame, words: str, place: str) -> DataFrame:
+def _seeded(rows: DataFrame, words: str, place: str, masks: Sequence[str]) -> DataFrame:
     """``rows`` once for each seed of their column ``words``, with the seed's place."""
+    span = min(map(len, masks))
 
     def seed(mask: str) -> Column:
         counted = [F.get(words, F.col(place) + k) for k, x in enumerate(mask) if x == "1"]
-        return F.xxhash64(F.lit(mask), *counted)
+        made = F.xxhash64(F.lit(mask), *counted)
+        return made if len(mask) == span else F.when(F.col(place) <= F.size(words) - len(mask), made)
 
     # Plain explodes and hashes compile into one loop, which passes the words on without copying them.
     at_words = rows.select("*", F.posexplode_outer(words).alias(place, "word")).drop("word")
-    full = at_words.filter(F.col(place) <= F.size(words) - SPAN)
-    return full.select("*", F.explode(F.array(*map(seed, MASKS))).alias("seed"))
+    full = at_words.filter(F.col(place) <= F.size(words) - span)
+    return full.select("*", F.explode(F.array(*map(seed, masks))).alias("seed"))
 
 
 def _agreement(words: Column, place: Column, item: Column, item_place: Column) -> Column:
@@ -62,18 +65,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document holds an item if in some stretch of ``STRETCH`` words at least
     ``AGREE`` agree, at the same distances; of a shorter item all but a
-    seventh must. Items of fewer than ``SPAN`` words say too little to be
+    seventh must. Items of fewer than nine words say too little to be
     searched for. Null and empty texts hold nothing. A document found twice,
     or given in several rows, comes once per item.
     """
     items = benchmark.select("item_id", F.array_remove(words_of("text"), F.xxhash64(F.lit(""))).alias("item")).distinct()
-    items = items.filter(F.size("item") >= SPAN)
-    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    least = F.greatest(*(F.when(F.size("item") >= n, n) for n in MASKS))
+    items = items.withColumn("least", least).filter(F.col("least").isNotNull())
+    counts = {r["least"]: r["count"] for r in items.groupBy("least").count().collect()} or {STRETCH: 0}
+    blocks = max(1, -(-sum(counts.values()) // BLOCK_ITEMS))
     items = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-    texts = _seeded(documents.select("doc_id", words_of("text").alias("words")), "words", "place")
+    # Documents only get the seeds that some item can meet.
+    masks = [mask for n in counts for mask in MASKS[n]]
+    texts = _seeded(documents.select("doc_id", words_of("text").alias("words")), "words", "place", masks)
     found = []
     for block in range(blocks):
-        wanted = _seeded(items.filter(F.col("block") == block).drop("block"), "item", "item_place")
+        own = items.filter(F.col("block") == block)
+        seeded = [_seeded(own.filter(F.col("least") == n).drop("block", "least"), "item", "item_place", MASKS[n]) for n in counts]
+        wanted = reduce(DataFrame.unionAll, seeded)
         hits = texts.join(F.broadcast(wanted), "seed")
         agree = _agreement(F.col("words"), F.col("place"), F.col("item"), F.col("item_place"))
         needed = F.least(F.lit(AGREE), F.size("item") - F.floor(F.size("item") / 7))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -117,6 +118,20 @@ def test_benchmark_items_are_found_with_changed_words_only_where_they_are(spark)
     assert decontaminate.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_wherever_the_words_they_may_miss_stand(spark):
+    long = [f"q{k}" for k in range(40)]
+    rows = [("0", long, [w if k % 5 else "other" for k, w in enumerate(long)])]
+    for size, changes in [(9, 1), (10, 1), (12, 1), (13, 2)]:
+        item = [f"s{size}w{k}" for k in range(size)]
+        for places in itertools.combinations(range(size), changes):
+            rows.append((f"{size}", item, [w if k not in places else "other" for k, w in enumerate(item)]))
+    documents = spark.createDataFrame([(k, " ".join(text)) for k, (_, _, text) in enumerate(rows)], "doc_id long, text string")
+    items = {int(name): " ".join(item) for name, item, _ in rows}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontaminate.find_leaks(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, int(name)) for k, (name, _, _) in enumerate(rows)]
+
+
 @pytest.mark.parametrize("targets", [None, {"s1": 3.0, "s0": 1.0}])
 def test_packing_returns_every_token_once_without_gaps(spark, odd, targets):
     pieces = packing.pack(odd, TOKENIZERS, sequence_tokens=64, targets=targets, window_sequences=4).collect()
