@@ -19,7 +19,11 @@ STRETCH, AGREE = 13, 11
 
 #: Places that count (1) in the windows of items from so many words on. However
 #: the changed words that an item may have are placed, one window avoids them all.
-MASKS = {9: ("11111", "1101011"), STRETCH: ("110110011", "101011101", "111000111")}
+#: Items of up to six words may have none, so their window is the whole item.
+MASKS = {n: ("1" * n,) for n in range(1, 7)} | {
+    7: ("11111", "1101011", "1110111"),
+    STRETCH: ("110110011", "101011101", "111000111"),
+}
 
 #: Benchmark items joined at a time; their seeds travel to every task.
 BLOCK_ITEMS = 20_000
@@ -65,9 +69,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document holds an item if in some stretch of ``STRETCH`` words at least
     ``AGREE`` agree, at the same distances; of a shorter item all but a
-    seventh must. Items of fewer than nine words say too little to be
-    searched for. Null and empty texts hold nothing. A document found twice,
-    or given in several rows, comes once per item.
+    seventh must, so items of up to six words are found as exact copies only.
+    Null and empty texts hold nothing. A document found twice, or given in
+    several rows, comes once per item.
     """
     items = benchmark.select("item_id", F.array_remove(words_of("text"), F.xxhash64(F.lit(""))).alias("item")).distinct()
     least = F.greatest(*(F.when(F.size("item") >= n, n) for n in MASKS))

@@ -113,7 +113,7 @@ def test_benchmark_items_are_found_with_changed_words_only_where_they_are(spark)
     rows = [(1, "so " + " ".join(item).upper() + "."), (2, "a b " + ", ".join(changed) + " c"), (3, " ".join(half)), (4, None), (5, ""), (1, " ".join(item))]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "q1 q2")], "item_id long, text string")
-    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents, benchmark).collect()) == [(1, 7), (2, 7)]
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents, benchmark).collect()) == [(1, 7), (1, 9), (2, 7), (2, 9)]
     assert decontaminate.drop_leaks(documents, benchmark).count() == 3
     assert decontaminate.find_leaks(documents, benchmark.limit(0)).count() == 0
 
@@ -121,7 +121,7 @@ def test_benchmark_items_are_found_with_changed_words_only_where_they_are(spark)
 def test_benchmark_items_are_found_wherever_the_words_they_may_miss_stand(spark):
     long = [f"q{k}" for k in range(40)]
     rows = [("0", long, [w if k % 5 else "other" for k, w in enumerate(long)])]
-    for size, changes in [(9, 1), (10, 1), (12, 1), (13, 2)]:
+    for size, changes in [(1, 0), (2, 0), (6, 0), (7, 1), (8, 1), (9, 1), (10, 1), (12, 1), (13, 2)]:
         item = [f"s{size}w{k}" for k in range(size)]
         for places in itertools.combinations(range(size), changes):
             rows.append((f"{size}", item, [w if k not in places else "other" for k, w in enumerate(item)]))
