@@ -183,3 +183,15 @@ def test_unigram_counts_equal_the_tokenizers(spark, odd):
     assert [counter.count("▁" + w) for w in words] == [len(library.encode("▁" + w).ids) for w in words]
     found = token_counts.count_tokens(odd, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).orderBy("doc_id").collect()
     assert [r.n_words for r in found] == [0, 0, 0, 1, 2, 3, 3, 30_000, 1] and found[0].n_tokens == 0
+
+
+def test_token_counts_cover_white_space_and_unknown_characters(spark):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    byte_pieces = [(f"<0x{b:02X}>", 0.0) for b in range(256)]
+    library = Tokenizer(models.Unigram([("<unk>", 0.0), *token_counts.read_vocabulary(model), *byte_pieces], 0, True))
+    rng = random.Random(8)
+    parts = [" ", "    ", "\n", "\t", "\r\n", ";", "()", "word", "if", "é", "中", "𒀀", "\u3000", "▁", "x1"]
+    texts = ["", " ", "\n", "def f():\n        return 1\n", "𒀀𒀀 𒀀", *("".join(rng.choices(parts, k=rng.randint(1, 15))) for _ in range(1000))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.n_tokens for r in token_counts.count_tokens(rows, model).orderBy("doc_id").collect()]
+    assert found == [len(library.encode("▁" + t.replace(" ", "▁")).ids) if t else 0 for t in texts]
