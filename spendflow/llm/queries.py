@@ -17,6 +17,8 @@ from spendflow.llm.line_dedup import drop_recurring_lines
 from spendflow.llm.main_text import extract_main_text
 from spendflow.llm.near_duplicates import group_near_duplicates
 from spendflow.llm.packing import pack
+from spendflow.llm.repeats import drop_repeats
+from spendflow.llm.search import search
 from spendflow.llm.token_counts import count_tokens
 from spendflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from spendflow.llm.url_filter import UrlRule, judge_urls
@@ -98,3 +100,14 @@ def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many words and unigram tokens every document has."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return count_tokens(documents, os.path.join(tokenizer_dir(), "piece_bpe_32k.model")).drop("text")
+
+
+def repeats_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier document has."""
+    left = drop_repeats(read_table(spark, root, "documents").select("doc_id", "text"), window=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
