@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendflow.functions.columns import micros, seconds_between, window_columns
+from spendflow.functions.columns import bucket_of, micros, seconds_between, window_columns
+from spendflow.operators.asof_join import DAY_US
 from spendflow.operators.interval_join import key_join, range_join
 from spendflow.operators.ordered_scan import prior_max
 from spendflow.operators.rows import as_events
@@ -110,6 +111,27 @@ def click_delay_by_campaign(impressions: DataFrame, clicks: DataFrame,
         F.max(delay).alias("max_delay_seconds"))
 
 
+def campaign_delivery(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Distinct impressions of every campaign, booked or served, and how many fall in its flight.
+
+    Impressions are first counted per campaign and UTC day, so the join with
+    the bookings, and a busy campaign in it, is no larger than days times
+    campaigns.  A missing end of a booked flight sets no bound.
+    """
+    day = F.date_from_unix_date(bucket_of(micros("impressionTime"), DAY_US).cast("int"))
+    daily = distinct_impressions(impressions).groupBy("campaignId", day.alias("__day")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("impressionTime").alias("__first"), F.max("impressionTime").alias("__last"))
+    booked = campaigns.select(F.col("campaignId").alias("__booked"), "campaignName", "marketCountry", "flightStart", "flightEnd")
+    started = F.coalesce(F.col("__day") >= F.col("flightStart"), F.col("flightStart").isNull())
+    ended = F.coalesce(F.col("__day") > F.col("flightEnd"), F.lit(False))
+    in_flight = F.when(F.col("__booked").isNotNull() & started & ~ended, F.col("__n"))
+    return (daily.join(booked, F.col("campaignId") == F.col("__booked"), "full_outer")
+            .groupBy(F.coalesce("__booked", "campaignId").alias("campaignId"), "campaignName", "marketCountry", "flightStart", "flightEnd")
+            .agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("impressions"),
+                 F.coalesce(F.sum(in_flight), F.lit(0)).alias("impressions_in_flight"),
+                 F.min("__first").alias("first_impression"), F.max("__last").alias("last_impression")))
+
+
 def late_ad_events(impressions: DataFrame, clicks: DataFrame,
                    impression_allowance_us: int = 10_000_000,
                    click_allowance_us: int = 20_000_000) -> DataFrame:

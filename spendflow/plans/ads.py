@@ -154,6 +154,27 @@ FROM delays GROUP BY campaignId
 """
 
 
+def campaign_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions per campaign, booked or served, inside and outside its flight."""
+    return attribution.campaign_delivery(impressions(spark, root), read_table(spark, root, "ad_campaigns"))
+
+
+CAMPAIGN_DELIVERY_REPORT_SQL = """
+WITH imp AS (
+  SELECT DISTINCT adId, impressionTime, campaignId FROM ad_impressions WHERE adId IS NOT NULL
+)
+SELECT coalesce(c.campaignId, i.campaignId) AS campaignId, c.campaignName, c.marketCountry,
+       c.flightStart, c.flightEnd, count(i.adId) AS impressions,
+       count(CASE WHEN c.campaignId IS NOT NULL
+                   AND CAST(i.impressionTime AS DATE) >= coalesce(c.flightStart, DATE '0001-01-01')
+                   AND CAST(i.impressionTime AS DATE) <= coalesce(c.flightEnd, DATE '9999-12-31')
+                  THEN i.adId END) AS impressions_in_flight,
+       min(i.impressionTime) AS first_impression, max(i.impressionTime) AS last_impression
+FROM ad_campaigns c FULL JOIN imp i ON c.campaignId = i.campaignId
+GROUP BY ALL
+"""
+
+
 def late_ad_events(spark: SparkSession, root: str) -> DataFrame:
     """Impression and click rows more than 10 s and 20 s behind their stream."""
     return attribution.late_ad_events(impressions(spark, root), clicks(spark, root))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("retail_lines", "ad_impressions", "ad_clicks")
+TABLES = ("retail_lines", "ad_impressions", "ad_clicks", "ad_campaigns")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

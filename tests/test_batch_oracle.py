@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spendflow.plans import ads, retail
+from spendflow.plans import ads, customers, retail
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -43,6 +43,10 @@ CASES = [
     (ads.campaign_hourly_click_through, ads.CAMPAIGN_HOURLY_CLICK_THROUGH_SQL),
     (ads.click_delay_by_campaign, ads.CLICK_DELAY_BY_CAMPAIGN_SQL),
     (ads.late_ad_events, ads.LATE_AD_EVENTS_SQL),
+    (ads.campaign_delivery_report, ads.CAMPAIGN_DELIVERY_REPORT_SQL),
+    (customers.returns_with_purchase, customers.RETURNS_WITH_PURCHASE_SQL),
+    (customers.product_catalogue, customers.PRODUCT_CATALOGUE_SQL),
+    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
 ]
 
 
