@@ -108,16 +108,17 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 def with_source_file(df: DataFrame, base: str) -> DataFrame:
     """Add ``SourceFile``: each row's file path relative to the folder
-    ``base`` (a fully qualified URI prefix), taken from the file metadata."""
+    ``base`` (a fully qualified path), taken from the file metadata."""
     prefix = base.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
+    # The metadata hold a URI, in which spaces and other characters are encoded, but for the plus sign.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.when(F.startswith(path, F.lit(prefix)),
                       F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
     return df.withColumn("SourceFile", relative)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI Spark reports for files in it."""
+    """``path`` with its file system, as Spark reports it for files in it."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.makeQualified(p).toString().rstrip("/")

@@ -20,6 +20,8 @@ non-NULL because Catalyst filters NULL join keys out before the watermark.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,9 @@ from spendflow.plans.retail import RETAIL_COLUMNS, approx_distinct_stock_per_win
 from spendflow.sources.files import csv_stream, file_stream
 from spendflow.sources.tables import (CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA,
                                       qualified, with_source_file)
-from spendflow.streaming.runner import drain, progress_rows, start_with_partitions
-from spendflow.streaming.sinks import CompleteTable, append_files, upsert_groups
+from spendflow.sources.typed import BROKEN_RECORD, text_schema, typed
+from spendflow.streaming.runner import drain, start_with_partitions
+from spendflow.streaming.sinks import CompleteTable, append_files, upsert_groups, write_trigger
 
 IMPRESSION_LATENESS = "10 seconds"
 CLICK_LATENESS = "20 seconds"
@@ -100,6 +103,55 @@ def ingest(stream: DataFrame, table_path: str, checkpoint: str,
     drain(append_files(stream, table_path, checkpoint), name=name)
 
 
+def load_with_quarantine(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+                         pattern: str = "by-day/*.csv", files_per_trigger: int | None = None) -> None:
+    """Load the daily files that have landed, typed, and set rows with unreadable values aside.
+
+    One pass over the files fills both parts of the table, loaded rows and
+    rows in quarantine, so no row can be missed or land in both.  ``loaded``
+    and ``quarantined`` read them.
+    """
+    path = f"{landing.rstrip('/')}/{pattern}"
+    text = csv_stream(spark, path, text_schema(RETAIL_FILE_SCHEMA), files_per_trigger,
+                      mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_RECORD)
+    rows = typed(with_source_file(text, qualified(spark, landing)), RETAIL_FILE_SCHEMA)
+    aside = (F.size("unreadable") > 0).cast("int")
+    drain(append_files(rows.withColumn("set_aside", aside), table_path, checkpoint, partition_by=["set_aside"]))
+
+
+def loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that ``load_with_quarantine`` could read in full."""
+    return spark.read.parquet(table_path).where("set_aside = 0").select(*RETAIL_COLUMNS)
+
+
+def quarantined(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows with unreadable values, which are NULL and listed with their text in ``unreadable``."""
+    return spark.read.parquet(table_path).where("set_aside = 1").select(*RETAIL_COLUMNS, "unreadable")
+
+
+def keep_first(stream: DataFrame, keys: list[str], arrival: str, table_path: str, checkpoint: str,
+               state_partitions: int | None = None, timeout_s: float = 3600.0) -> None:
+    """Append each row of ``stream`` whose ``keys`` have not come before, with the earliest ``arrival`` of its trigger.
+
+    NULL keys agree with each other.  There is no watermark: every key is kept
+    for good, on disk, so a repeat is known however late it comes.  Of the
+    state's answer only the keys count, as it takes any of a trigger's equal
+    rows; the earliest of them is found among all rows of the trigger.
+    ``sinks.read_triggers`` reads the table.
+    """
+    new = stream.dropDuplicates(keys).withColumn("__new", F.lit(True))
+    both = new.unionByName(stream.withColumn("__new", F.lit(False)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        others = [c for c in stream.columns if c not in [*keys, arrival]]
+        first = F.min(F.struct(arrival, *others))
+        rows = batch.groupBy(*keys).agg(first.alias("__first"), F.max("__new").alias("__new")).where("__new")
+        write_trigger(rows.select(*[F.col(c) if c in keys else F.col(f"__first.{c}") for c in stream.columns]), table_path, batch_id)
+
+    writer = both.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    drain(writer, timeout_s=timeout_s, state_partitions=state_partitions, state_on_disk=True)
+
+
 def hourly_spend_delta(batch: DataFrame) -> DataFrame:
     """One micro-batch's partial hourly spend per customer."""
     return spend_per_window(batch, "1 hour")
@@ -242,11 +294,24 @@ class AttributionJob:
 
     def _run(self, timeout_s: float) -> None:
         writer = append_files(self.plan(), self.output, self.checkpoint)
-        query = drain(writer, timeout_s=timeout_s, state_partitions=self.state_partitions)
-        rows = [(p["batch_id"], p["watermark"], *self._rows_by_side(p), p["rows_dropped_by_watermark"])
-                for p in progress_rows(query)]
-        if rows:
-            self.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(self.progress)
+        drain(writer, timeout_s=timeout_s, state_partitions=self.state_partitions, report=self._report)
+
+    def _report(self, triggers: list[dict]) -> None:
+        """Add a file with the figures of some triggers; it shows once it is complete."""
+        lines = []
+        for p in triggers:
+            impressions, clicks = self._rows_by_side(p)
+            lines.append(json.dumps({
+                "batch_id": p["batch_id"], "watermark": p["watermark"], "impression_rows": impressions,
+                "click_rows": clicks, "rows_dropped_by_watermark": p["rows_dropped_by_watermark"]}))
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        name = uuid.uuid4().hex
+        hidden = hadoop_path(f"{self.progress}/_{name}")
+        fs = hidden.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        out = fs.create(hidden, True)
+        out.write("\n".join(lines).encode())
+        out.close()
+        fs.rename(hidden, hadoop_path(f"{self.progress}/{name}.json"))
 
     def finish(self, timeout_s: float = 3600.0) -> None:
         """Mark the end of input on both sides and release what is left.
@@ -284,7 +349,7 @@ class AttributionJob:
         return imp, clk
 
     def report(self) -> DataFrame:
-        """Per trigger of all completed runs: impression and click rows read
+        """Per finished trigger, also of runs that failed later: impression and click rows read
         (markers included), the watermark in effect, and rows dropped as late.
         Spark counts those for the join as a whole, not for each side."""
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.progress)
+        return self.spark.read.schema(REPORT_SCHEMA).json(self.progress)

@@ -8,45 +8,69 @@ the same checkpoint resumes where the previous one stopped.
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Seconds between two looks at a running query, and the triggers Spark keeps the figures of until the next look.
+LOOK_SECONDS, KEPT_TRIGGERS = 1.0, 10_000
 
-KEPT_TRIGGERS = 100_000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_with_partitions(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+def start_with_partitions(writer: DataStreamWriter, state_partitions: int | None,
+                          state_on_disk: bool = False) -> StreamingQuery:
     """Start ``writer``; a stateful query started for the first time keeps
     ``state_partitions`` state partitions for its whole life (the count is
-    stored in its checkpoint), whatever the session's shuffle setting."""
+    stored in its checkpoint), whatever the session's shuffle setting.  With
+    ``state_on_disk`` its state lies in RocksDB, whatever the session's store."""
     spark = SparkSession.getActiveSession()
-    if not state_partitions or spark is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    wanted = {"spark.sql.shuffle.partitions": state_partitions and str(state_partitions),
+              "spark.sql.streaming.stateStore.providerClass": ROCKSDB if state_on_disk else None}
+    wanted = {key: value for key, value in wanted.items() if value and spark is not None}
+    previous = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def drain(writer: DataStreamWriter, name: str | None = None,
-          timeout_s: float = 3600.0, state_partitions: int | None = None) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait for it to end."""
+          timeout_s: float = 3600.0, state_partitions: int | None = None, state_on_disk: bool = False,
+          report: Callable[[list[dict]], None] | None = None) -> StreamingQuery:
+    """Start ``writer`` with an available-now trigger and wait for it to end.
+
+    ``report`` gets the figures of finished triggers while the query runs and
+    once more when it has ended or failed, every trigger once.
+    """
     if name:
         writer = writer.queryName(name)
     spark = SparkSession.getActiveSession()
-    if spark is not None:  # keep the figures of every trigger, not of the last hundred
+    if spark is not None and report:
         spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_TRIGGERS))
-    query = start_with_partitions(writer.trigger(availableNow=True), state_partitions)
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"stream {name or query.id} still running after {timeout_s} s")
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stream {name or query.id} failed: {error}")
+    query = start_with_partitions(writer.trigger(availableNow=True), state_partitions, state_on_disk)
+    deadline, told = time.monotonic() + timeout_s, ""
+
+    def tell() -> None:
+        nonlocal told
+        new = [p for p in progress_rows(query) if p["timestamp"] > told]
+        if report and new:
+            report(new)
+            told = new[-1]["timestamp"]
+
+    try:
+        while not query.awaitTermination(LOOK_SECONDS):
+            tell()
+            if time.monotonic() > deadline:
+                query.stop()
+                raise TimeoutError(f"stream {name or query.id} still running after {timeout_s} s")
+    finally:
+        tell()
     return query
 
 
@@ -59,6 +83,7 @@ def progress_rows(query: StreamingQuery) -> list[dict]:
         ops = p.get("stateOperators", [])
         out.append({
             "batch_id": p.get("batchId"),
+            "timestamp": p.get("timestamp"),
             "watermark": (p.get("eventTime") or {}).get("watermark"),
             "input_rows": [src.get("numInputRows", 0) for src in p.get("sources", [])],
             "sources": [src.get("description", "") for src in p.get("sources", [])],

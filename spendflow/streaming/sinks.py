@@ -3,29 +3,32 @@
 * ``append_files``: rows appended to a Parquet table by Spark's file sink; its
   commit log makes every trigger land exactly once across restarts.
 * ``CompleteTable``: the whole result republished on every trigger as a new
-  version folder of a Parquet table, readable by name while the stream runs.
-  Writing a replayed trigger again rewrites the same version, so a restart
-  never leaves a half-counted table.
+  version of a Parquet table, readable by name while the stream runs.
 * ``upsert_groups``: a keyed table partitioned by day; each trigger merges
-  its per-key deltas into the partitions it touches and rewrites only those.
-  Rows remember the trigger that last changed them, so a replayed trigger
-  does not count twice.
+  its per-key deltas into the days it touches and rewrites only those.
+* ``write_trigger``: rows appended in one folder per trigger, for results that
+  are only known once the trigger's rows have been compared.
+
+No sink changes data in place. A new version goes where the oldest one was,
+and counts once a marker file names the trigger that made it. A crash leaves
+the version before, from which the replayed trigger makes the same again, and
+no more versions are stored than there are places for.
 """
 
 from __future__ import annotations
 
 import re
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendflow.session import work_dir
+#: Versions of a complete table that are stored at a time.
+VERSIONS = 20
 
-VERSION_PREFIX = "version="
+_MARKER = "_trigger_"
+_NO_DAY = "none"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,6 +37,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def _mark(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Declare the version in ``folder`` complete."""
+    fs, marker = _fs(spark, f"{folder}/{_MARKER}{batch_id:012d}")
+    fs.create(marker, True).close()
+
+
+def _marked(spark: SparkSession, pattern: str) -> list[tuple[int, str]]:
+    """(trigger, folder) of the complete versions whose folders match ``pattern``, oldest first."""
+    fs, markers = _fs(spark, f"{pattern}/{_MARKER}*")
+    found = [x.getPath() for x in fs.globStatus(markers) or []]
+    return sorted((int(p.getName()[len(_MARKER):]), p.getParent().toString()) for p in found)
+
+
 def append_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """A writer appending ``df``'s rows to the files of table ``path``."""
@@ -48,61 +64,57 @@ class CompleteTable:
     """The whole result of a complete-mode aggregation, one version per trigger.
 
     ``writer`` returns the stream writer; ``read`` returns the newest
-    committed version; with ``name`` set, every new version is also
+    complete version; with ``name`` set, every new version is also
     published as the global temporary view ``global_temp.<name>``.
 
-    A superseded version stays for ``keep_seconds``, so that a query which
-    has opened it can finish.  Versions left by an earlier run stay for good.
+    ``versions`` are stored at most, restarts included.  A query that has
+    opened one can finish while fewer than that many triggers pass.
     """
 
-    def __init__(self, path: str, name: str | None = None, keep_seconds: float = 3600.0):
+    def __init__(self, path: str, name: str | None = None, versions: int = VERSIONS):
         self.path = path.rstrip("/")
         self.name = name
-        self.keep_seconds = keep_seconds
-        self._written: dict[str, float] = {}
+        self.versions = versions
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/{VERSION_PREFIX}{batch_id:012d}"
+        target = f"{self.path}/place={batch_id % self.versions}"
         batch.write.mode("overwrite").parquet(target)
         spark = batch.sparkSession
+        _mark(spark, target, batch_id)
         if self.name:
             spark.read.schema(batch.schema).parquet(target).createOrReplaceGlobalTempView(self.name)
-        fs, _ = _fs(spark, self.path)
-        now = time.monotonic()
-        if self._written:
-            self._written[next(reversed(self._written))] = now  # superseded from now on
-        self._written.pop(target, None)
-        for old, superseded in list(self._written.items()):
-            if now - superseded > self.keep_seconds:
-                fs.delete(spark._jvm.org.apache.hadoop.fs.Path(old), True)
-                del self._written[old]
-        self._written[target] = now
 
     def writer(self, df: DataFrame, checkpoint: str) -> DataStreamWriter:
         return (df.writeStream.outputMode("complete").foreachBatch(self._write)
                 .option("checkpointLocation", checkpoint))
 
     def latest(self, spark: SparkSession) -> str | None:
-        fs, p = _fs(spark, self.path)
-        if not fs.exists(p):
-            return None
-        versions = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and re.fullmatch(VERSION_PREFIX + r"\d+", name):
-                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    versions.append(status.getPath().toString())
-        return max(versions) if versions else None
+        found = _marked(spark, f"{self.path}/place=*")
+        return found[-1][1] if found else None
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         latest = self.latest(spark)
         if latest is None:
             if schema is None:
-                raise FileNotFoundError(f"no committed version below {self.path}")
+                raise FileNotFoundError(f"no complete version below {self.path}")
             return spark.createDataFrame([], schema)
         return spark.read.parquet(latest)
 
 
+def write_trigger(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append one trigger's rows to the table ``path``; a replayed trigger writes its own folder again."""
+    rows.write.mode("overwrite").parquet(f"{path}/trigger={batch_id}")
+    _mark(rows.sparkSession, f"{path}/trigger={batch_id}", batch_id)
+
+
+def read_triggers(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all complete triggers of a table written by ``write_trigger``."""
+    folders = [folder for _, folder in _marked(spark, f"{path}/trigger=*")]
+    if not folders:
+        raise FileNotFoundError(f"no complete trigger below {path}")
+    return spark.read.parquet(*folders)
+
+
 def snapshot(spark: SparkSession, name: str) -> DataFrame:
     """The current rows of a live result table published under ``name``."""
     if spark.catalog.tableExists(name):
@@ -122,6 +134,19 @@ def _utc_day(time_column: str) -> F.Column:
     return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
 
 
+def _newest(versions: list[tuple[int, str]]) -> dict[str, str]:
+    """The newest of the given versions of each day, by day."""
+    return {re.search(r"/day=([^/]+)/", folder)[1]: folder for _, folder in versions}
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table kept by ``upsert_groups``."""
+    folders = list(_newest(_marked(spark, f"{path}/day=*/place=*")).values())
+    if not folders:
+        raise FileNotFoundError(f"no complete day below {path}")
+    return spark.read.parquet(*folders)
+
+
 def upsert_groups(path: str, keys: Sequence[str], value: str, day_of: str,
                   delta_of: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging per-key sums into table ``path``.
@@ -129,46 +154,40 @@ def upsert_groups(path: str, keys: Sequence[str], value: str, day_of: str,
     ``delta_of`` turns a micro-batch of input rows into one row per key with
     the batch's partial ``value``; ``day_of`` names the timestamp column whose
     UTC date partitions the table.  Keys compare NULL-safely, so a NULL key
-    is one group, never dropped or doubled.
+    is one group, never dropped or doubled.  ``read_keyed`` reads the table.
+
+    Each day has two places.  A trigger reads the newest version of a day that
+    an earlier trigger made and writes to the other place, so a replayed
+    trigger never adds its rows twice.
     """
     keys = list(keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = delta_of(batch).withColumn("day", _utc_day(day_of))
-        days = [r[0] for r in delta.select("day").distinct().collect()]
-        if not days:
+        day = F.coalesce(_utc_day(day_of).cast("string"), F.lit(_NO_DAY))
+        delta = delta_of(batch).withColumn("day", day).persist()
+        touched = [r[0] for r in delta.select("day").distinct().collect()]
+        if not touched:
             return
-        columns = keys + [c for c in delta.columns if c not in keys + [value, "day"]]
-        fs, p = _fs(spark, path)
-        # An interrupted first write leaves the folder without any day in it.
-        if fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(p, "day=*")):
-            current = spark.read.parquet(path).where(F.col("day").isin(days))
-        else:
-            current = spark.createDataFrame([], T.StructType([*delta.schema, T.StructField("batch_id", T.LongType())]))
-        cur = current.select(*[F.col(c).alias(f"o_{c}") for c in current.columns])
-        cond = None
+        before = _newest([v for v in _marked(spark, f"{path}/day=*/place=*") if v[0] < batch_id])
+        before = {d: folder for d, folder in before.items() if d in touched}
+        place = {d: int(before.get(d, "1")[-1] == "0") for d in touched}
+        columns = [c for c in delta.columns if c != "day"]
+        current = spark.read.parquet(*before.values()) if before else spark.createDataFrame([], delta.drop("day").schema)
+        old = current.select(*[F.col(c).alias(f"o_{c}") for c in columns])
+        same = F.lit(True)
         for k in keys:
-            term = cur[f"o_{k}"].eqNullSafe(delta[k])
-            cond = term if cond is None else cond & term
-        joined = cur.join(delta, cond, "full_outer")
-        applied = F.col("o_batch_id") >= F.lit(batch_id)
-        merged = joined.select(
-            *[F.coalesce(F.col(k), F.col(f"o_{k}")).alias(k) if k in keys else
-              F.coalesce(F.col(f"o_{k}"), F.col(k)).alias(k) for k in columns],
-            F.when(applied | F.col("day").isNull(), F.col(f"o_{value}"))
-             .when(F.col("o_day").isNull(), F.col(value))
-             .otherwise(_merge_sum(f"o_{value}", value)).alias(value),
-            F.when(F.col("day").isNull(), F.col("o_batch_id"))
-             .otherwise(F.greatest(F.col("o_batch_id"), F.lit(batch_id))).cast("long").alias("batch_id"),
-            F.coalesce(F.col("day"), F.col("o_day")).alias("day"))
-        # Written aside first, as it reads the files it replaces.
-        aside = work_dir(spark, "upsert")
-        merged.write.parquet(aside)
-        (spark.read.schema(merged.schema).parquet(aside)
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("day").parquet(path))
-        fs_aside, made = _fs(spark, aside)
-        fs_aside.delete(made, True)
+            same = same & old[f"o_{k}"].eqNullSafe(delta[k])
+        # A key is in one of the two tables at least; ``day`` tells whether the trigger has it.
+        merged = old.join(delta, same, "full_outer").select(
+            *[(_merge_sum(f"o_{c}", c) if c == value else F.when(F.col("day").isNull(), F.col(f"o_{c}")).otherwise(F.col(c))).alias(c)
+              for c in columns])
+        merged = merged.withColumn("day", F.coalesce(_utc_day(day_of).cast("string"), F.lit(_NO_DAY)))
+        places = spark.createDataFrame(list(place.items()), "day string, place int")
+        (merged.join(F.broadcast(places), "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("day", "place").parquet(path))
+        for d, at in place.items():
+            _mark(spark, f"{path}/day={d}/place={at}", batch_id)
+        delta.unpersist()
 
     return merge

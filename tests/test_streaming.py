@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from spendflow.plans import retail
 from spendflow.sources.tables import CLICK_SCHEMA, IMPRESSION_SCHEMA, read_csv
 from spendflow.streaming import jobs
-from spendflow.streaming.runner import drain
-from spendflow.streaming.sinks import append_files, upsert_groups
+from spendflow.streaming.runner import ROCKSDB, drain
+from spendflow.streaming.sinks import append_files, read_keyed, upsert_groups
 
 # Two daily files of invented invoice lines, in arrival order; INV6 arrives late.
 DAY_1 = """InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
@@ -111,16 +111,15 @@ def test_upsert_is_keyed_and_replay_safe(spark):
     folder, work = fresh("land"), fresh("work")
     land_text(folder, [("by-day/2024-01-01.csv", DAY_1), ("by-day/2024-01-02.csv", DAY_2)])
     jobs.run_upsert(spark, jobs.retail_line_stream(spark, folder), f"{work}/t", f"{work}/c")
-    table = spark.read.parquet(f"{work}/t")
+    table = read_keyed(spark, f"{work}/t")
     assert hourly_rows(table) == HOURLY
     assert table.groupBy("CustomerID", "window_start").count().where("count > 1").count() == 0
     # Replaying the last trigger must not count it twice.
     merge = upsert_groups(f"{work}/t", ["CustomerID", "window_start"], "total_cost",
                           "window_start", jobs.hourly_spend_delta)
-    last = spark.read.parquet(f"{work}/t").agg(F.max("batch_id")).first()[0]
     batch = read_csv(spark, f"{folder}/by-day/2024-01-02.csv", schema=None)
-    merge(batch, last)
-    assert hourly_rows(spark.read.parquet(f"{work}/t")) == HOURLY
+    merge(batch, 1)  # the second of two files, one per trigger
+    assert hourly_rows(read_keyed(spark, f"{work}/t")) == HOURLY
 
 
 def write_events(spark, folder, rows, schema):
@@ -223,3 +222,20 @@ def test_live_table_is_readable_by_name_while_running(spark):
         assert hourly_rows(snapshot(spark, "hourly_live_test")) == HOURLY
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("kind", ["ten_minute_spend", "daily_spend", "hourly_approx_distinct_stock", "invoice_customer_rows",
+                                  "max_line_cost", "quantity_totals"])
+def test_running_aggregates_equal_batch_across_a_restart_with_state_on_disk(spark, kind):
+    folder, work = fresh("land"), fresh("work")
+    files = [("by-day/2024-01-01.csv", DAY_1), ("by-day/2024-01-02.csv", DAY_2)]
+    store = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(store, ROCKSDB)
+    try:
+        for n in (1, 2):
+            land_text(folder, files[:n])
+            table = jobs.run_complete(spark, jobs.retail_line_stream(spark, folder), kind, f"{work}/t", f"{work}/c", state_partitions=2)
+    finally:
+        spark.conf.unset(store)
+    batch = jobs.retail_aggregate(read_csv(spark, f"{folder}/by-day/*.csv"), kind)
+    assert sorted(map(repr, table.read(spark).select(*batch.columns).collect())) == sorted(map(repr, batch.collect()))
