@@ -36,6 +36,9 @@ FRAGMENTS = 8
 #: Sets compared with each other at a time, where more share one n-gram.
 BLOCK_SETS = 4096
 
+#: Sets cut into fragments, and pairs of sketches compared, at a time within a task.
+BATCH_SETS, BATCH_PAIRS = 1000, 200_000
+
 BROADCAST_ROWS = 500_000
 
 
@@ -160,71 +163,87 @@ def _most_apart(n: Column, m: Column, percent: int) -> Column:
     return F.floor((100 - percent) * (n + m) / (100 + percent))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets with ``100 * overlap >= percent * union``.
+def similar_pairs(pairs: DataFrame, sets: DataFrame, judged: list[DataFrame], documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets with ``100 * overlap >= percent * union``, but for those in ``judged``, which grows by what is looked at.
 
     Sketches first rule out pairs that differ too much for certain. For the
     others the overlap is counted fragment by fragment and summed. The first
-    fragment goes ahead: a pair that could not reach the limit even if all the
-    rest agreed needs no further counts.
+    fragment goes ahead, with two bytes for each n-gram: a pair that could not
+    reach the limit even if all the rest agreed needs no exact counts.
     """
     about = sets.select("set", "n", "bits")
     a = about.toDF("a", "n_a", "bits_a")
     b = about.toDF("b", "n_b", "bits_b")
     apart = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(SKETCH_WORDS)), F.lit(0))
-    near = pairs.distinct().join(a, "a").join(b, "b").filter(apart <= _most_apart(F.col("n_a"), F.col("n_b"), percent))
+    pairs = pairs.distinct()
+    for earlier in judged:
+        pairs = pairs.join(earlier.select("a", "b"), ["a", "b"], "left_anti")
+    near = pairs.join(a, "a").join(b, "b").filter(apart <= _most_apart(F.col("n_a"), F.col("n_b"), percent))
     near = written(near.select("a", "b", "n_a", "n_b"), "pairs")
+    judged.append(near)
 
     def enough(overlap: Column) -> Column:
         return 100 * overlap >= percent * (F.col("n_a") + F.col("n_b") - overlap)
 
-    ahead = _overlaps(near, sets, documents, size, range(1))
+    ahead = _overlaps(near, sets, documents, size, range(1), short=True)
     most = F.col("overlap") + F.least(F.col("n_a") - F.col("held_a"), F.col("n_b") - F.col("held_b"))
-    open_ = written(ahead.filter(enough(most)).select("a", "b", "n_a", "n_b", F.col("overlap").alias("so_far")), "pairs")
-    rest = _overlaps(open_, sets, documents, size, range(1, FRAGMENTS)).select("a", "b", "overlap")
-    return open_.join(rest, ["a", "b"]).filter(enough(F.col("so_far") + F.col("overlap"))).select("a", "b")
+    open_ = written(ahead.filter(enough(most)).select("a", "b", "n_a", "n_b"), "pairs")
+    return _overlaps(open_, sets, documents, size, range(FRAGMENTS)).filter(enough(F.col("overlap"))).select("a", "b")
+
 
+def _overlaps(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, which: range, short: bool = False) -> DataFrame:
+    """``pairs`` with how many n-grams of the given fragments both sets hold (overlap), and each (held_a, held_b).
 
-def _overlaps(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, which: range) -> DataFrame:
-    """``pairs`` with how many n-grams of the given fragments both sets hold (overlap), and each (held_a, held_b)."""
+    With ``short`` n-grams the overlap is the most that it can be.
+    """
     needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     chosen = written(sets.join(needed, "set").select("set", "doc_id"), "compared")
     texts = documents.join(_small(chosen), "doc_id").select("set", "text")
-    fragments = written(_fragments(texts, size, which), "fragments")
-    common = pairs.select("a", "b").join(fragments.toDF("a", "fragment", "grams_a"), "a")
-    common = common.join(fragments.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
-    parts = common.select(
-        "a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"), F.size("grams_a").alias("in_a"), F.size("grams_b").alias("in_b")
-    )
+    fragments = written(_fragments(texts, size, which, short), "fragments")
+    common = pairs.select("a", "b").join(fragments.toDF("a", "fragment", "grams_a", "in_a"), "a")
+    common = common.join(fragments.toDF("b", "fragment", "grams_b", "in_b"), ["b", "fragment"])
+    # Short n-grams of one set can be equal; each such loss may hide a common one.
+    lost = F.col("in_a") - F.size("grams_a")
+    parts = common.select("a", "b", "fragment", (F.size(F.array_intersect("grams_a", "grams_b")) + lost).alias("part"), "in_a", "in_b")
     # A set whose document was given twice meets its partner twice.
     parts = parts.groupBy("a", "b", "fragment").agg(*[F.max(c).alias(c) for c in ("part", "in_a", "in_b")])
     total = parts.groupBy("a", "b").agg(F.sum("part").alias("overlap"), F.sum("in_a").alias("held_a"), F.sum("in_b").alias("held_b"))
     return pairs.join(total, ["a", "b"])
 
 
-def _fragments(texts: DataFrame, size: int, which: range) -> DataFrame:
-    """(set, fragment, grams): the given fragments of each text's n-grams, cut at fixed places of one global order."""
+def _fragments(texts: DataFrame, size: int, which: range, short: bool) -> DataFrame:
+    """(set, fragment, grams, held): the given fragments of each text's n-grams, cut at fixed places of one global order.
+
+    ``short`` n-grams keep two bytes and may coincide; ``held`` is their number before that.
+    """
     step = 1 << 64 - FRAGMENTS.bit_length() + 1
     edges = np.array([k * step for k in [*which, which.stop] if k < FRAGMENTS], np.uint64)
+    kind = np.int16 if short else np.int64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts: list[np.ndarray] = []
-            names = []
-            for name, grams in zip(batch.column("set").to_pylist(), _sets(batch.column("text"), size), strict=True):
-                if not len(grams) or _set_id(grams) != name:
-                    continue  # another text of the same doc_id
-                names.append(name)
-                parts += np.split(grams, np.searchsorted(grams, edges))[1 : len(which) + 1]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])])
-            flat = np.concatenate(parts or [np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.record_batch({
-                "set": pa.array(np.repeat(np.array(names, np.int64), len(which))),
-                "fragment": pa.array(np.tile(np.array(which, np.int32), len(names))),
-                "grams": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)),
-            })
-
-    return texts.mapInArrow(run, "set long, fragment int, grams array<long>")
+        for whole in batches:
+            for first in range(0, whole.num_rows, BATCH_SETS):
+                yield cut(whole.slice(first, BATCH_SETS))
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts: list[np.ndarray] = []
+        names, held = [], []
+        for name, grams in zip(batch.column("set").to_pylist(), _sets(batch.column("text"), size), strict=True):
+            if not len(grams) or _set_id(grams) != name:
+                continue  # another text of the same doc_id
+            names.append(name)
+            found = np.split(grams, np.searchsorted(grams, edges))[1 : len(which) + 1]
+            held += map(len, found)
+            parts += [np.unique(x.astype(np.uint16)).view(np.int16) for x in found] if short else [x.view(np.int64) for x in found]
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])])
+        return pa.record_batch({
+            "set": pa.array(np.repeat(np.array(names, np.int64), len(which))),
+            "fragment": pa.array(np.tile(np.array(which, np.int32), len(names))),
+            "grams": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, kind), *parts]))),
+            "held": pa.array(held, pa.int32()),
+        })
+
+    return texts.mapInArrow(run, f"set long, fragment int, grams array<{'short' if short else 'long'}>, held int")
 
 
 def unconnected_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -234,11 +253,12 @@ def unconnected_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame, per
     Where more than ``BLOCK_SETS`` sets share an n-gram, blocks of them meet
     pair by pair, so no task holds them all.
     """
-    about = sets.join(groups.toDF("set", "group"), "set", "left").select("set", "n", "bits", F.coalesce("group", "set").alias("group"))
-    rows = shared.select("gram", "set").join(about, "set")
-    open_ = rows.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("held"))
+    # Only rows whose n-gram is held by different groups get their sketch.
+    named = shared.select("gram", "set").join(groups.toDF("set", "group"), "set", "left")
+    named = named.select("gram", "set", F.coalesce("group", "set").alias("group"))
+    open_ = named.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("held"))
     open_ = open_.filter("low <> high").select("gram", F.ceil(F.col("held") / BLOCK_SETS).cast("int").alias("blocks"))
-    rows = rows.join(open_, "gram").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    rows = named.join(open_, "gram").join(sets.select("set", "n", "bits"), "set").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "blocks")
     rows = rows.repartition("gram", "one", "two").sortWithinPartitions("gram", "one", "two", "set")
@@ -277,7 +297,7 @@ def unconnected_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame, per
             inside = np.arange(first, first + size)
             kinds, counts = np.unique(group[inside], return_counts=True)
             minor = inside[group[inside] != kinds[counts.argmax()]]
-            for at in np.array_split(minor, max(1, len(minor) * size // 1_000_000)):
+            for at in np.array_split(minor, max(1, len(minor) * size // BATCH_PAIRS)):
                 i, j = np.repeat(at, size), np.tile(inside, len(at))
                 yes, apart = near(i, j)
                 if nearest:
@@ -304,6 +324,7 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     document without words (null, empty or white space) has 0 shingles and is
     linked with nothing. Repeated rows come back as often as given.
     """
+    documents = documents.select("doc_id", "text")
     described = written(describe_sets(documents, size), "sets")
     held = described.filter(F.col("slice").isNull())
     sets = held.filter(F.col("set").isNotNull()).groupBy("set").agg(
@@ -315,13 +336,14 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     least = shared.groupBy("gram").agg(F.min(F.struct("place", "set"))["set"].alias("centre"))
     centred = shared.join(least, "gram").filter("set <> centre")
     pairs = centred.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
-    links = written(similar_pairs(pairs, sets, documents, size, percent), "similar")
+    judged: list[DataFrame] = []
+    links = written(similar_pairs(pairs, sets, judged, documents, size, percent), "similar")
     groups = written(connected_components(links), "groups")
     for nearest in (True, False):
         pairs = written(unconnected_pairs(shared, sets, groups, percent, nearest), "unconnected")
         if pairs.isEmpty():
             break
-        links = links.union(written(similar_pairs(pairs, sets, documents, size, percent), "similar"))
+        links = links.union(written(similar_pairs(pairs, sets, judged, documents, size, percent), "similar"))
         groups = written(connected_components(links), "groups")
 
     named = groups.join(sets, F.col("node") == F.col("set")).groupBy("component").agg(F.min("doc_id").alias("first"))
