@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendflow.llm.components import connected_components
 from spendflow.llm.durable import written
-from spendflow.llm.textarrays import mix, shingles, sorted_sets, text_chunks, word_hashes
+from spendflow.llm.textarrays import in_parts, mix, shingles, sorted_sets, text_chunks, word_hashes
 
 #: N-grams are counted in this many cells; the order only needs to tell frequent ones apart.
 CELL_BITS = 20
@@ -221,9 +221,8 @@ def _fragments(texts: DataFrame, size: int, which: range, short: bool) -> DataFr
     kind = np.int16 if short else np.int64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, BATCH_SETS):
-                yield cut(whole.slice(first, BATCH_SETS))
+        for batch in in_parts(batches, BATCH_SETS):
+            yield cut(batch)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts: list[np.ndarray] = []

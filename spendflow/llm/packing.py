@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 from spendflow.llm.bytebpe import byte_bpe
 from spendflow.llm.durable import written
+from spendflow.llm.textarrays import in_parts
 
 PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 QUEUES_BROADCAST_ROWS = 1_000_000
 
+#: Documents whose tokens a task holds at a time.
+BATCH_DOCUMENTS = 500
+
 
 @dataclass
 class Phase:
@@ -104,7 +108,7 @@ def tokenise(documents: DataFrame, tokenizer_dir: str, end_id: int = 1) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, task, seen = byte_bpe(tokenizer_dir), TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in in_parts(batches, BATCH_DOCUMENTS):
             values, begins, sources = [], [], batch.column("source").to_pylist()
             for ids, cuts in zip(*bpe.encode(batch.column("text")), strict=True):
                 closed = np.insert(ids, cuts[1:], end_id).astype("<u4")
@@ -162,7 +166,7 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         placer = Placer(phases, sequence_tokens)
-        for batch in batches:
+        for batch in in_parts(batches, BATCH_DOCUMENTS):
             rows: list[tuple] = []
             columns = (batch.column(c).to_pylist() for c in ("doc_id", "source", "ids", "n_tokens", "begins"))
             for doc_id, source, ids, n, begins in zip(*columns, strict=True):
