@@ -121,9 +121,3 @@ class ByteBpe:
             ids.append(values)
             cuts.append(offsets)
         return ids, cuts
-
-
-@functools.cache
-def byte_bpe(folder: str) -> ByteBpe:
-    """One tokenizer for each worker process, so that its cache lasts between tasks."""
-    return ByteBpe(folder)

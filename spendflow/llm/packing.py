@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendflow.llm.bytebpe import byte_bpe
+from spendflow.llm.bytebpe import ByteBpe
 from spendflow.llm.durable import written
 from spendflow.llm.textarrays import in_parts
 
@@ -107,7 +107,7 @@ def tokenise(documents: DataFrame, tokenizer_dir: str, end_id: int = 1) -> DataF
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, task, seen = byte_bpe(tokenizer_dir), TaskContext.get().partitionId(), {}
+        bpe, task, seen = ByteBpe(tokenizer_dir), TaskContext.get().partitionId(), {}
         for batch in in_parts(batches, BATCH_DOCUMENTS):
             values, begins, sources = [], [], batch.column("source").to_pylist()
             for ids, cuts in zip(*bpe.encode(batch.column("text")), strict=True):

@@ -2,7 +2,7 @@
 
 Operators that look at every word of every text run these helpers inside
 ``mapInArrow``.  A batch is cut into chunks of whole texts of about a
-megabyte, so memory stays bounded by the longest single text.
+quarter of a megabyte, so memory stays bounded by the longest single text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
