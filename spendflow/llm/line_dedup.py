@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.llm.durable import written
-from spendflow.llm.textarrays import LOWER, SPACES, hash_spans, mix, text_chunks
+from spendflow.llm.textarrays import LOWER, SPACES, frees_memory, hash_spans, mix, text_chunks
 
 SHARD_LINES = 200_000
 _LEVEL = 0x9E3779B97F4A7C15
@@ -94,6 +94,7 @@ def line_keys(data: np.ndarray, bounds: np.ndarray, min_chars: int) -> tuple[np.
 def count_lines(documents: DataFrame, min_chars: int = 1) -> DataFrame:
     """(line, documents): every distinct line hash and in how many rows of ``documents`` it occurs."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -166,6 +167,7 @@ def drop_recurring_lines(
 def _drop_lines(documents: DataFrame, blobs: list[bytes], min_chars: int) -> DataFrame:
     names = documents.columns
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = [pickle.loads(x) for x in blobs]
         for batch in batches:

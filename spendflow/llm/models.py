@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.llm.textarrays import frees_memory
+
 #: Documents whose checksum leaves this remainder are never learned from.
 HELD_OUT_FOLD = 1
 
@@ -30,6 +32,7 @@ def fit(rows: DataFrame, train: Callable[[pa.Table], Any]) -> Any:
     Only for samples of a bounded number of rows.
     """
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = list(batches)
         model = train(pa.Table.from_batches(kept)) if kept else None

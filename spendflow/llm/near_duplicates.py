@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendflow.llm.components import connected_components
 from spendflow.llm.durable import written
-from spendflow.llm.textarrays import in_parts, mix, shingles, sorted_sets, text_chunks, word_hashes
+from spendflow.llm.textarrays import frees_memory, in_parts, mix, shingles, sorted_sets, text_chunks, word_hashes
 
 #: N-grams are counted in this many cells; the order only needs to tell frequent ones apart.
 CELL_BITS = 20
@@ -59,6 +59,7 @@ def describe_sets(documents: DataFrame, size: int) -> DataFrame:
     without words. Rows with a ``slice`` hold a part of one task's counts.
     """
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.int64)
 
@@ -108,6 +109,7 @@ def first_grams(documents: DataFrame, cells: np.ndarray, size: int, percent: int
     """
     ranks = np.minimum(cells, (1 << 20) - 1).astype(np.uint64) << np.uint64(44)
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -135,6 +137,7 @@ def first_grams(documents: DataFrame, cells: np.ndarray, size: int, percent: int
 def shared_grams(grams: DataFrame) -> DataFrame:
     """The rows whose n-gram occurs in two different sets or more, each set once."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, shared = None, False  # the last row so far, and whether its n-gram is known to be shared
         for batch in batches:
@@ -220,6 +223,7 @@ def _fragments(texts: DataFrame, size: int, which: range, short: bool) -> DataFr
     edges = np.array([k * step for k in [*which, which.stop] if k < FRAGMENTS], np.uint64)
     kind = np.int16 if short else np.int64
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, BATCH_SETS):
             yield cut(batch)
@@ -262,6 +266,7 @@ def unconnected_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame, per
     rows = rows.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "blocks")
     rows = rows.repartition("gram", "one", "two").sortWithinPartitions("gram", "one", "two", "set")
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendflow.llm.bytebpe import ByteBpe
 from spendflow.llm.durable import written
-from spendflow.llm.textarrays import in_parts
+from spendflow.llm.textarrays import frees_memory, in_parts
 
 PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 QUEUES_BROADCAST_ROWS = 1_000_000
@@ -106,6 +106,7 @@ def tokenise(documents: DataFrame, tokenizer_dir: str, end_id: int = 1) -> DataF
     seen from the same source before.
     """
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, task, seen = ByteBpe(tokenizer_dir), TaskContext.get().partitionId(), {}
         for batch in in_parts(batches, BATCH_DOCUMENTS):
@@ -164,6 +165,7 @@ def pack(
     phases = plan_mixture([n for _, n in sources], weights, window_sequences * sequence_tokens)
     queue_of = {s: k for k, (s, _) in enumerate(sources)}
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         placer = Placer(phases, sequence_tokens)
         for batch in in_parts(batches, BATCH_DOCUMENTS):

@@ -7,7 +7,9 @@ quarter of a megabyte, so memory stays bounded by the longest single text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,24 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _SHIFTS[2])
 
 
+def frees_memory(run: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Make a function for ``mapInArrow`` return what it freed to the system when its task ends.
+
+    Spark keeps Python workers for later tasks, and the C library would keep
+    the largest task's memory with them.
+    """
+
+    @functools.wraps(run)
+    def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return freeing
+
+
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that what is made of a batch stays small."""
     for batch in batches:

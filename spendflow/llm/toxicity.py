@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendflow.llm import models
-from spendflow.llm.textarrays import NOT_WORD, mix, text_chunks, word_hashes
+from spendflow.llm.textarrays import NOT_WORD, frees_memory, mix, text_chunks, word_hashes
 
 FEATURE_BITS = 22
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -109,6 +109,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "to
     """
     rows = documents.drop(column)
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         table[model.features] = model.weights
