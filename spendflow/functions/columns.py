@@ -36,6 +36,11 @@ def bucket_of(us: Column, width_us: int) -> Column:
     return F.floor(us / F.lit(float(width_us))).cast("long")
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(bucket_of(micros(ts), 86_400_000_000).cast("int"))
+
+
 def window_columns(window: str | Column = "window") -> list[Column]:
     """Flatten a ``window`` struct into ``window_start`` and ``window_end``."""
     w = _col(window)

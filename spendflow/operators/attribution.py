@@ -95,6 +95,20 @@ def hourly_click_through(impressions: DataFrame, clicks: DataFrame,
                       (F.col("clicked_impressions") / F.col("impressions")).alias("click_through"))
 
 
+def click_through_by_country(impressions: DataFrame, clicks: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Distinct impressions, those clicked within a minute, and their ratio per market country.
+
+    Campaigns get their country after they have been counted. Those without
+    one, and impressions without a campaign, form the row of the NULL country.
+    """
+    counts = hourly_click_through(impressions, clicks).groupBy("campaignId").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicked_impressions").alias("clicked_impressions"))
+    return (counts.join(campaigns.select("campaignId", "marketCountry"), "campaignId", "left")
+            .groupBy(F.col("marketCountry").alias("country"))
+            .agg(F.sum("impressions").alias("impressions"), F.sum("clicked_impressions").alias("clicked_impressions"))
+            .withColumn("click_through", F.col("clicked_impressions") / F.col("impressions")))
+
+
 def click_delay_by_campaign(impressions: DataFrame, clicks: DataFrame,
                             within_us: int = ONE_MINUTE_US) -> DataFrame:
     """Per campaign: distinct attributed (impression, click) pairs and the

@@ -136,6 +136,24 @@ FROM flagged GROUP BY 1, 2, 3
 """
 
 
+def click_through_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct impressions, clicked impressions and their ratio per country that campaigns are sold in."""
+    return attribution.click_through_by_country(
+        impressions(spark, root), clicks(spark, root), read_table(spark, root, "ad_campaigns"))
+
+
+CLICK_THROUGH_BY_COUNTRY_SQL = f"""
+WITH imp AS (
+  SELECT DISTINCT adId, impressionTime, campaignId FROM ad_impressions WHERE adId IS NOT NULL
+), flagged AS (
+  SELECT i.campaignId, EXISTS (SELECT 1 FROM ad_clicks c WHERE {_MATCH}) AS clicked FROM imp i
+)
+SELECT b.marketCountry AS country, count(*) AS impressions, count(*) FILTER (clicked) AS clicked_impressions,
+       count(*) FILTER (clicked) / count(*) AS click_through
+FROM flagged f LEFT JOIN ad_campaigns b ON b.campaignId = f.campaignId GROUP BY ALL
+"""
+
+
 def click_delay_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign: attributed pairs and the mean, deviation and maximum delay."""
     return attribution.click_delay_by_campaign(impressions(spark, root), clicks(spark, root))

@@ -12,6 +12,7 @@ from spendflow.operators.baskets import association_rules
 from spendflow.operators.recommend import recommend
 from spendflow.operators.segments import segment
 from spendflow.plans.retail import lines
+from spendflow.sources.tables import read_table
 
 _SALE = "Quantity > 0 AND UnitPrice > 0"
 
@@ -89,6 +90,50 @@ FROM months m LEFT JOIN buyers b ON b.cohort_month = m.cohort_month AND b.month
 """
 
 
+def sales_by_country_and_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, deductions, invoices, customers and products per country and month, with all totals."""
+    return sales.sales_by_country_and_month(lines(spark, root))
+
+
+SALES_BY_COUNTRY_AND_MONTH_SQL = """
+WITH l AS (
+  SELECT *, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, CAST(Quantity AS DOUBLE) * UnitPrice AS cost FROM retail_lines
+)
+SELECT grouping(Country) = 1 AS all_countries, Country AS country, grouping(month) = 1 AS all_months, month,
+       coalesce(sum(cost) FILTER (cost > 0), 0) AS sales, coalesce(sum(cost) FILTER (cost < 0), 0) AS deductions,
+       count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT CustomerID) AS customers,
+       count(DISTINCT upper(trim(StockCode))) AS products
+FROM l GROUP BY CUBE (Country, month)
+"""
+
+
+def campaign_market_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales in every booked campaign's market while it ran, beside those of the four weeks before."""
+    return sales.campaign_market_sales(lines(spark, root), read_table(spark, root, "ad_campaigns"))
+
+
+CAMPAIGN_MARKET_SALES_SQL = f"""
+WITH sold AS (
+  SELECT Country, CAST(InvoiceDate AS DATE) AS day, CAST(Quantity AS DOUBLE) * UnitPrice AS cost
+  FROM retail_lines WHERE {_SALE} AND InvoiceDate IS NOT NULL
+), flight AS (
+  SELECT campaignId, marketCountry, flightStart, least(coalesce(flightEnd, DATE '9999-12-31'), (SELECT max(day) FROM sold)) AS last
+  FROM ad_campaigns
+), sums AS (
+  SELECT f.*, greatest(last - flightStart + 1, 0) AS days,
+         (SELECT coalesce(sum(cost), 0) FROM sold WHERE Country = marketCountry AND day BETWEEN flightStart AND last) AS during,
+         (SELECT coalesce(sum(cost), 0) FROM sold WHERE Country = marketCountry AND day BETWEEN flightStart - 28 AND flightStart - 1) / 28 AS before
+  FROM flight f
+), known AS (
+  SELECT *, flightStart IS NOT NULL AND marketCountry IS NOT NULL AS known FROM sums
+)
+SELECT campaignId, marketCountry, CASE WHEN flightStart IS NOT NULL THEN days END AS flight_days,
+       CASE WHEN known THEN during / nullif(days, 0) END AS daily_sales, CASE WHEN known THEN before END AS daily_sales_before,
+       CASE WHEN known THEN during / nullif(days, 0) / nullif(before, 0) END AS sales_ratio
+FROM known
+"""
+
+
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Five segments by how recently, how often and for how much each customer buys."""
     return segment(sales.customer_habits(lines(spark, root)), ["recency_days", "invoices", "spend"], k=5)

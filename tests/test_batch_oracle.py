@@ -47,6 +47,9 @@ CASES = [
     (customers.returns_with_purchase, customers.RETURNS_WITH_PURCHASE_SQL),
     (customers.product_catalogue, customers.PRODUCT_CATALOGUE_SQL),
     (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (customers.sales_by_country_and_month, customers.SALES_BY_COUNTRY_AND_MONTH_SQL),
+    (customers.campaign_market_sales, customers.CAMPAIGN_MARKET_SALES_SQL),
+    (ads.click_through_by_country, ads.CLICK_THROUGH_BY_COUNTRY_SQL),
 ]
 
 
