@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.llm.durable import hand_over_small_batches
 from spendflow.llm.textarrays import frees_memory
 
 #: Documents whose checksum leaves this remainder are never learned from.
@@ -38,5 +39,6 @@ def fit(rows: DataFrame, train: Callable[[pa.Table], Any]) -> Any:
         model = train(pa.Table.from_batches(kept)) if kept else None
         yield pa.record_batch({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
+    hand_over_small_batches(rows.sparkSession)
     found = rows.repartition(1).mapInArrow(run, "model binary").first()
     return pickle.loads(found[0]) if found else None

@@ -62,7 +62,7 @@ def train(
             index, row = features(data, bounds)
             index = index[np.argsort(row, kind="stable")]
             cuts = np.cumsum(np.bincount(row, minlength=last - first))[:-1]
-            examples += [np.unique(x) for x in np.split(index, cuts)]
+            examples += [np.unique(x).astype(np.int32) for x in np.split(index, cuts)]
     order = np.argsort([int(x.sum()) * 2654435761 % (1 << 32) for x in examples], kind="stable")
     toxic = labels.mean() if len(labels) else 0.5
     scale = np.where(labels > 0, 0.5 / max(toxic, 0.01), 0.5 / max(1 - toxic, 0.01))
