@@ -25,6 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spendflow.operators import attribution, stats
@@ -152,6 +153,30 @@ def keep_first(stream: DataFrame, keys: list[str], arrival: str, table_path: str
     drain(writer, timeout_s=timeout_s, state_partitions=state_partitions, state_on_disk=True)
 
 
+def keep_once(stream: DataFrame, file_column: str, table_path: str, work: str,
+              state_partitions: int | None = None) -> None:
+    """Append the rows of ``stream`` without those that a later file sends again.
+
+    Equal rows within one file all count, so each row stays as often as the
+    file that has it most often, and its copies name the first files with so
+    many.  Rows are first numbered among their equals of the same file, which
+    a single trigger always holds in full.  Equal rows with equal numbers are
+    then the same one.  The numbered rows stay below ``work``, with both
+    checkpoints; a restart finishes the numbering before it goes on.
+    ``sinks.read_triggers`` reads the table, which also has the column ``copy``.
+    """
+    def number(batch: DataFrame, batch_id: int) -> None:
+        copies = F.explode(F.sequence(F.lit(1), F.col("__held").cast("int")))
+        held = batch.groupBy(*stream.columns).agg(F.count(F.lit(1)).alias("__held"))
+        write_trigger(held.select(*stream.columns, copies.alias("copy")), f"{work}/numbered", batch_id)
+
+    drain(stream.writeStream.foreachBatch(number).option("checkpointLocation", f"{work}/numbering"))
+    schema = T.StructType([*stream.schema, T.StructField("copy", T.IntegerType())])
+    numbered = file_stream(stream.sparkSession, f"{work}/numbered/trigger=*", schema)
+    rest = [c for c in stream.columns if c != file_column]
+    keep_first(numbered, [*rest, "copy"], file_column, table_path, f"{work}/keeping", state_partitions)
+
+
 def hourly_spend_delta(batch: DataFrame) -> DataFrame:
     """One micro-batch's partial hourly spend per customer."""
     return spend_per_window(batch, "1 hour")
