@@ -132,6 +132,24 @@ def test_benchmark_items_are_found_wherever_the_words_they_may_miss_stand(spark)
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, int(name)) for k, (name, _, _) in enumerate(rows)]
 
 
+def test_a_long_text_full_of_benchmark_items_does_not_fill_the_memory(spark):
+    # One copy of the text per place where an item is met would take more than 10 GB.
+    item = " ".join(f"q{k}" for k in range(20))
+    documents = spark.createDataFrame([(1, " ".join([item] * 1500)), (2, item)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (None, item)], "item_id long, text string")
+    found = {tuple(r) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {(1, 7, 13), (1, None, 13), (2, 7, 13), (2, None, 13)}
+
+
+def test_benchmark_items_joined_in_blocks_give_the_same_leaks(spark, monkeypatch):
+    items = [" ".join(f"i{n}w{k}" for k in range(15)) for n in range(6)]
+    documents = spark.createDataFrame([(n, f"so {item} and") for n, item in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_SEEDS", 100)
+    found = decontaminate.find_leaks(documents, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(n, n, 13) for n in range(6)]
+
+
 @pytest.mark.parametrize("targets", [None, {"s1": 3.0, "s0": 1.0}])
 def test_packing_returns_every_token_once_without_gaps(spark, odd, targets):
     pieces = packing.pack(odd, TOKENIZERS, sequence_tokens=64, targets=targets, window_sequences=4).collect()
