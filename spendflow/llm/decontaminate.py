@@ -109,5 +109,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their own columns."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark item, with their own columns.
+
+    The ids of the others are written first. Spark then knows how few they are
+    and sends them to the documents, instead of shuffling all texts.
+    """
+    leaked = written(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaked")
+    return documents.join(leaked, "doc_id", "left_anti")

@@ -141,6 +141,16 @@ def test_a_long_text_full_of_benchmark_items_does_not_fill_the_memory(spark):
     assert found == {(1, 7, 13), (1, None, 13), (2, 7, 13), (2, None, 13)}
 
 
+def test_documents_are_not_shuffled_to_drop_the_leaks(spark, tmp_path):
+    item = " ".join(f"q{k}" for k in range(20))
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 3, item).otherwise("other words").alias("text"))
+    rows.write.parquet(f"{tmp_path}/documents")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    left = decontaminate.drop_leaks(spark.read.parquet(f"{tmp_path}/documents"), benchmark)
+    assert left.count() == 999 and left.where("doc_id = 3").isEmpty()
+    assert "BroadcastHashJoin" in left._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_benchmark_items_joined_in_blocks_give_the_same_leaks(spark, monkeypatch):
     items = [" ".join(f"i{n}w{k}" for k in range(15)) for n in range(6)]
     documents = spark.createDataFrame([(n, f"so {item} and") for n, item in enumerate(items)], "doc_id long, text string")
