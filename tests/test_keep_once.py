@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spendflow.sources.files import file_stream
+from spendflow.streaming import jobs
 from spendflow.streaming.jobs import keep_once
 from spendflow.streaming.sinks import read_triggers
 
@@ -30,3 +31,14 @@ def test_each_line_stays_as_often_as_one_file_has_it(spark, tmp_path, files_per_
         keep_once(stream, "file", str(tmp_path / "table"), str(tmp_path / "work"), state_partitions=2)
     found = [tuple(r) for r in read_triggers(spark, str(tmp_path / "table")).select("code", "units", "file").collect()]
     assert sorted(found, key=repr) == sorted(KEPT, key=repr)
+
+
+def test_numbered_files_can_be_compared_one_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "NUMBERED_BYTES", 1)
+    land = str(tmp_path / "land")
+    for k, lines in enumerate(FILES):
+        spark.createDataFrame([(*r, f"f{k}") for r in lines], SCHEMA).coalesce(1).write.mode("append").parquet(land)
+    stream = file_stream(spark, land, spark.read.parquet(land).schema)
+    keep_once(stream, "file", str(tmp_path / "table"), str(tmp_path / "work"), state_partitions=2)
+    found = [tuple(r) for r in read_triggers(spark, str(tmp_path / "table")).select("code", "units", "file").collect()]
+    assert sorted(found, key=repr) == sorted(KEPT, key=repr)
