@@ -327,14 +327,24 @@ GROUP BY 1, 2
 """
 
 
-def approx_distinct_stock_per_window(df: DataFrame, duration: str = "1 hour",
-                                     rsd: float = 0.02) -> DataFrame:
-    """Per window: line rows and the estimated number of distinct stock codes."""
+def stock_sketch_per_window(df: DataFrame, duration: str = "1 hour", rsd: float = 0.02) -> DataFrame:
+    """Per window: line rows and a mergeable sketch of the stock codes."""
     agg = df.where(F.col("InvoiceDate").isNotNull()).groupBy(
         F.window("InvoiceDate", duration).alias("window")).agg(
         F.count(F.lit(1)).alias("line_rows"),
-        stats.distinct_estimate("StockCode", rsd).alias("approx_distinct_stock"))
-    return agg.select(*window_columns("window"), "line_rows", "approx_distinct_stock")
+        F.hll_sketch_agg("StockCode", stats.sketch_log_k(rsd)).alias("stock"))
+    return agg.select(*window_columns("window"), "line_rows", "stock")
+
+
+def estimated_stock(sketched: DataFrame) -> DataFrame:
+    """``stock_sketch_per_window`` rows with the number of stock codes in place of the sketch."""
+    return sketched.withColumn("stock", F.hll_sketch_estimate("stock")).withColumnRenamed("stock", "approx_distinct_stock")
+
+
+def approx_distinct_stock_per_window(df: DataFrame, duration: str = "1 hour",
+                                     rsd: float = 0.02) -> DataFrame:
+    """Per window: line rows and the estimated number of distinct stock codes."""
+    return estimated_stock(stock_sketch_per_window(df, duration, rsd))
 
 
 def hourly_approx_distinct_stock(spark: SparkSession, root: str) -> DataFrame:

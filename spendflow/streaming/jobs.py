@@ -26,16 +26,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendflow.operators import attribution, stats
-from spendflow.plans.retail import RETAIL_COLUMNS, approx_distinct_stock_per_window, spend_per_window
+from spendflow.plans.retail import (RETAIL_COLUMNS, approx_distinct_stock_per_window, estimated_stock, spend_per_window,
+                                    stock_sketch_per_window)
 from spendflow.sources.files import csv_stream, file_stream
 from spendflow.sources.tables import (CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA,
                                       qualified, with_source_file)
 from spendflow.sources.typed import BROKEN_RECORD, text_schema, typed
 from spendflow.streaming.runner import drain, start_with_partitions
-from spendflow.streaming.sinks import CompleteTable, append_files, upsert_groups, write_trigger
+from spendflow.streaming.sinks import CompleteTable, GroupTable, append_files, upsert_groups, write_trigger
 
 IMPRESSION_LATENESS = "10 seconds"
 CLICK_LATENESS = "20 seconds"
@@ -81,24 +82,47 @@ def retail_aggregate(lines: DataFrame, kind: str) -> DataFrame:
     raise ValueError(f"unknown aggregate {kind}")
 
 
+#: How the values of a running aggregate's parts are merged. Aggregates that are not listed have one row.
+MERGED_VALUES = {
+    "hourly_spend": {"total_cost": F.sum},
+    "ten_minute_spend": {"total_cost": F.sum},
+    "daily_spend": {"total_cost": F.sum},
+    "hourly_approx_distinct_stock": {"line_rows": F.sum, "stock": F.hll_union_agg},
+    "invoice_customer_rows": {"count": F.sum},
+}
+
+
+def _grouped_table(kind: str, path: str, name: str | None) -> GroupTable:
+    if kind == "hourly_approx_distinct_stock":
+        return GroupTable(path, lambda lines: stock_sketch_per_window(lines, "1 hour", 0.02), MERGED_VALUES[kind], estimated_stock, name)
+    return GroupTable(path, lambda lines: retail_aggregate(lines, kind), MERGED_VALUES[kind], name=name)
+
+
+def _result_writer(lines: DataFrame, kind: str, path: str, checkpoint: str,
+                   name: str | None) -> tuple[CompleteTable | GroupTable, DataStreamWriter]:
+    if kind in MERGED_VALUES:
+        table = _grouped_table(kind, path, name)
+        return table, table.writer(lines, checkpoint)
+    table = CompleteTable(path, name)
+    return table, table.writer(retail_aggregate(lines, kind), checkpoint)
+
+
 def run_complete(spark: SparkSession, lines: DataFrame, kind: str, table_path: str,
                  checkpoint: str, name: str | None = None,
-                 state_partitions: int | None = None) -> CompleteTable:
-    """Drain the line stream into a complete-mode table of aggregate ``kind``."""
-    table = CompleteTable(table_path, name)
-    drain(table.writer(retail_aggregate(lines, kind), checkpoint), name=name,
-          state_partitions=state_partitions)
+                 state_partitions: int | None = None) -> CompleteTable | GroupTable:
+    """Drain the line stream into a table of aggregate ``kind`` that is whole after every trigger."""
+    table, writer = _result_writer(lines, kind, table_path, checkpoint, name)
+    drain(writer, name=name, state_partitions=state_partitions)
     return table
 
 
 def start_complete(spark: SparkSession, lines: DataFrame, kind: str, table_path: str,
                    checkpoint: str, name: str,
-                   state_partitions: int | None = None) -> tuple[CompleteTable, StreamingQuery]:
-    """Start a continuously running complete-mode aggregate published under
+                   state_partitions: int | None = None) -> tuple[CompleteTable | GroupTable, StreamingQuery]:
+    """Start a continuously running aggregate whose whole result is published under
     ``name``; the caller reads it with ``snapshot`` and stops the query."""
-    table = CompleteTable(table_path, name)
-    writer = table.writer(retail_aggregate(lines, kind), checkpoint).queryName(name)
-    return table, start_with_partitions(writer, state_partitions)
+    table, writer = _result_writer(lines, kind, table_path, checkpoint, name)
+    return table, start_with_partitions(writer.queryName(name), state_partitions)
 
 
 def ingest(stream: DataFrame, table_path: str, checkpoint: str,

@@ -4,6 +4,8 @@
   commit log makes every trigger land exactly once across restarts.
 * ``CompleteTable``: the whole result republished on every trigger as a new
   version of a Parquet table, readable by name while the stream runs.
+* ``GroupTable``: the whole result of a grouped aggregation after every trigger,
+  readable by name too; a trigger writes only what its own rows add.
 * ``upsert_groups``: a keyed table partitioned by day; each trigger merges
   its per-key deltas into the days it touches and rewrites only those.
 * ``write_trigger``: rows appended in one folder per trigger, for results that
@@ -20,13 +22,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 #: Versions of a complete table that are stored at a time.
 VERSIONS = 20
 
+#: Triggers of a group table whose parts are merged into one folder, then as many of those, and so on.
+MERGED = 16
+
 _MARKER = "_trigger_"
 _NO_DAY = "none"
 
@@ -101,6 +107,71 @@ class CompleteTable:
         return spark.read.parquet(latest)
 
 
+def _merged_triggers(count: int) -> int:
+    """Of how many of the first ``count`` triggers the folder of the last one holds the parts."""
+    span = 1
+    while count % (span * MERGED) == 0:
+        span *= MERGED
+    return span
+
+
+class GroupTable:
+    """The running result of a grouped aggregation whose parts can be merged.
+
+    Each trigger aggregates its own rows with ``part_of`` and writes only that
+    part, so it costs what it brings and not what came before; no state is
+    kept.  ``merged`` tells how the parts' value columns are put together, all
+    others are keys.  ``finish`` turns merged rows into the result's rows.
+
+    Every ``MERGED`` triggers their parts are merged, which leaves a read few
+    folders however long the stream runs.  No folder is reused, so a query can
+    finish on the result it has opened.  ``read`` returns the whole result after
+    the newest complete trigger; with ``name`` set, every trigger also publishes
+    it as the global temporary view ``global_temp.<name>``.
+    """
+
+    def __init__(self, path: str, part_of: Callable[[DataFrame], DataFrame], merged: dict[str, Callable[[str], Column]],
+                 finish: Callable[[DataFrame], DataFrame] = lambda rows: rows, name: str | None = None):
+        self.path = path.rstrip("/")
+        self.part_of, self.merged, self.finish = part_of, merged, finish
+        self.name = name
+
+    def _parts(self, spark: SparkSession, schema: T.StructType, start: int, end: int) -> DataFrame:
+        """The stored parts of the triggers from ``start`` up to, not including, ``end``."""
+        folders = []
+        while end > start:
+            folders.append(f"{self.path}/trigger={end - 1}")
+            end -= _merged_triggers(end)
+        return spark.read.schema(schema).parquet(*folders)
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        keys = [c for c in parts.columns if c not in self.merged]
+        return parts.groupBy(*keys).agg(*[merge(c).alias(c) for c, merge in self.merged.items()]).select(*parts.columns)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        spark, count = batch.sparkSession, batch_id + 1
+        part = self.part_of(batch)
+        schema, first = part.schema, count - _merged_triggers(count)
+        if first < batch_id:
+            part = self._merge(self._parts(spark, schema, first, batch_id).unionByName(part))
+        write_trigger(part, self.path, batch_id)
+        if self.name:
+            self._result(spark, schema, count).createOrReplaceGlobalTempView(self.name)
+
+    def _result(self, spark: SparkSession, schema: T.StructType, count: int) -> DataFrame:
+        return self.finish(self._merge(self._parts(spark, schema, 0, count)))
+
+    def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self._write).option("checkpointLocation", checkpoint)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        found = _marked(spark, f"{self.path}/trigger=*")
+        if not found:
+            raise FileNotFoundError(f"no complete trigger below {self.path}")
+        newest, folder = found[-1]
+        return self._result(spark, spark.read.parquet(folder).schema, newest + 1)
+
+
 def write_trigger(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append one trigger's rows to the table ``path``; a replayed trigger writes its own folder again."""
     rows.write.mode("overwrite").parquet(f"{path}/trigger={batch_id}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendflow.sources.tables import CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA, read_csv, read_daily_files
 from spendflow.streaming import jobs, sinks
-from spendflow.streaming.sinks import CompleteTable, read_keyed, upsert_groups
+from spendflow.streaming.sinks import CompleteTable, GroupTable, read_keyed, upsert_groups
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
 
@@ -53,6 +53,16 @@ def test_a_value_its_column_cannot_hold_stops_the_read(spark):
         read_csv(spark, work, RETAIL_FILE_SCHEMA).collect()
 
 
+def test_a_trigger_of_a_group_table_writes_only_what_it_adds(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGED", 3)
+    path = f"{fresh()}/table"
+    table = GroupTable(path, lambda rows: rows.groupBy("k").count(), {"count": F.sum})
+    for trigger in [0, 1, 2, 2, 3, 4]:  # the third one is replayed
+        table._write(spark.createDataFrame([(trigger,), (None,)], "k long"), trigger)
+    assert {tuple(r) for r in table.read(spark).collect()} == {(None, 5), (0, 1), (1, 1), (2, 1), (3, 1), (4, 1)}
+    assert [spark.read.parquet(f"{path}/trigger={t}").count() for t in range(5)] == [2, 2, 4, 2, 2]
+
+
 def test_keyed_table_survives_an_interrupted_first_write_and_a_change_of_time_zone(spark):
     path = f"{fresh()}/table"
     os.makedirs(path)
