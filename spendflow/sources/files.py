@@ -9,6 +9,7 @@ replays daily files one day at a time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendflow.sources.tables import CSV_OPTIONS
@@ -16,6 +17,10 @@ from spendflow.sources.tables import CSV_OPTIONS
 
 MAX_FILE_AGE = "36500d"
 
+#: A line on which every field is either quoted from end to end or has no quotes, so that no field goes on below.
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+WHOLE_RECORD = f"^{_FIELD}(?:,{_FIELD})*+$"
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 fmt: str = "parquet", files_per_trigger: int | None = None,
@@ -38,3 +43,15 @@ def csv_stream(spark: SparkSession, path: str, schema: T.StructType,
                files_per_trigger: int | None = 1, **options: str) -> DataFrame:
     """Headed CSV files arriving in ``path``, at most ``files_per_trigger`` per trigger."""
     return file_stream(spark, path, schema, "csv", files_per_trigger, **options)
+
+
+def one_line_records(spark: SparkSession, path: str) -> bool:
+    """Whether each record of the CSV files in ``path`` lies on one line.
+
+    If so, they can be read with ``multiLine="false"``, which gives the same
+    rows and shares one file out among many tasks.  In case of doubt, as with
+    a quote inside an unquoted field, the answer is no.
+    """
+    line = F.col("value")
+    whole = ~line.contains("\r") & (~line.contains('"') | F.regexp_like(line, F.lit(WHOLE_RECORD)))
+    return spark.read.text(path, lineSep="\n").where(~whole).isEmpty()

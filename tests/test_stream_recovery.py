@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from spendflow.sources.files import one_line_records
 from spendflow.sources.tables import CLICK_SCHEMA, IMPRESSION_SCHEMA, RETAIL_FILE_SCHEMA, read_csv, read_daily_files
 from spendflow.streaming import jobs, sinks
 from spendflow.streaming.sinks import CompleteTable, GroupTable, read_keyed, upsert_groups
@@ -46,6 +47,32 @@ def test_csv_keeps_empty_strings_quotes_and_line_breaks(spark, schema):
     assert (row.StockCode, row.Description, row.Quantity, row.UnitPrice) == ("", 'say "hi"\nthere', None, 1.5)
 
 
+@pytest.mark.parametrize("description, whole", [
+    ("x", True), ('"a ""b"", c"', True), ('""', True), ('"a\nb"', False), ('5" x,"a\n5" b"', False), ('"a\rb"', False)])
+def test_records_that_span_lines_are_found(spark, description, whole):
+    work = fresh()
+    land(work, "a.csv", HEADER + f"1,S,{description},1,2024-01-01T08:00:00.000000Z,1.0,1,France\n", 1)
+    assert one_line_records(spark, work) is whole
+
+
+def test_one_daily_file_is_shared_out_among_tasks(spark):
+    """Same rows as when one task reads the file, the header and quoted commas included."""
+    work = fresh()
+    rows = "".join(f'{n},S,"x, ""{n}""",1,2024-01-01T08:00:00.000000Z,1.0,,France\n' for n in range(2000))
+    land(f"{work}/in", "by-day/a.csv", HEADER + rows, 1)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16384")
+    try:
+        assert one_line_records(spark, f"{work}/in/by-day/*.csv")
+        jobs.ingest(jobs.retail_line_stream(spark, f"{work}/in", multiLine="false"), f"{work}/table", f"{work}/checkpoint")
+    finally:
+        spark.conf.set(key, before)
+    table = spark.read.parquet(f"{work}/table")
+    assert len(table.inputFiles()) > 1
+    assert {(r.InvoiceNo, r.Description) for r in table.collect()} == {(str(n), f'x, "{n}"') for n in range(2000)} and table.count() == 2000
+
+
 def test_a_value_its_column_cannot_hold_stops_the_read(spark):
     work = fresh()
     land(work, "a.csv", HEADER + "1,S,x,oops,2024-01-01T08:00:00.000000Z,1.0,1,France\n", 1)
