@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendflow.operators import recommend as recommending
 from spendflow.operators.asof_join import latest_before
-from spendflow.operators.baskets import association_rules
+from spendflow.operators.baskets import association_rules, frequent_sets
 from spendflow.operators.recommend import recommend
 from spendflow.operators.segments import segment
 from spendflow.plans import customers
@@ -56,6 +56,14 @@ def test_rules_equal_counting_every_set(spark):
     assert {(tuple(r[0]), r[1], r[2], *(round(x, 9) for x in r[3:])) for r in found.collect()} == want
 
 
+def test_sets_are_counted_over_all_parts_of_the_baskets(spark):
+    """More baskets than one batch or one word of bits holds, and none of the sets kept by chance."""
+    items = F.filter(F.array(*[F.when(F.col("id") % n == 0, F.lit(f"i{n}")) for n in (2, 3, 5, 7)]), lambda x: x.isNotNull())
+    found = frequent_sets(spark.range(0, 25_000, 1, 2).select(items.alias("items")), "items", needed=800)
+    want = {tuple(f"i{n}" for n in some): -(-25_000 // math.prod(some)) for size in range(1, 5) for some in itertools.combinations((2, 3, 5, 7), size)}
+    assert {tuple(r["items"]): r.baskets for r in found.collect()} == {k: n for k, n in want.items() if n >= 800}
+
+
 def test_rules_of_no_baskets(spark):
     assert association_rules(spark.createDataFrame([], "items array<string>"), "items").collect() == []
 
