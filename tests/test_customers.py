@@ -85,6 +85,12 @@ def test_segments_are_tight(spark):
     assert sorted(groups) == [0, 1, 2, 3, 4] and all(len(g) == 1 for g in groups.values())
 
 
+def test_few_rows_are_segmented_in_one_task(spark):
+    """However many tasks the rows come from, as each answers in every step."""
+    rows = spark.range(0, 60, 1, 30).select(F.col("id").cast("double").alias("a"))
+    assert segment(rows, ["a"], k=2).select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_segments_of_five_or_fewer_different_rows(spark):
     five = spark.createDataFrame([(i, float(i), 1.0) for i in range(5)], "id long, a double, b double")
     assert {r.segment for r in segment(five, ["a", "b"]).collect()} == {0, 1, 2, 3, 4}
