@@ -45,7 +45,7 @@ def csv_stream(spark: SparkSession, path: str, schema: T.StructType,
     return file_stream(spark, path, schema, "csv", files_per_trigger, **options)
 
 
-def one_line_records(spark: SparkSession, path: str) -> bool:
+def one_line_records(spark: SparkSession, path: str | list[str]) -> bool:
     """Whether each record of the CSV files in ``path`` lies on one line.
 
     If so, they can be read with ``multiLine="false"``, which gives the same

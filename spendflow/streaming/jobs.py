@@ -56,9 +56,10 @@ REPORT_SCHEMA = ("batch_id bigint, watermark string, impression_rows bigint, cli
 def retail_line_stream(spark: SparkSession, landing: str, pattern: str = "by-day/*.csv",
                        files_per_trigger: int | None = 1, **options: str) -> DataFrame:
     """Invoice lines from the daily CSV files below ``landing``, under a fixed
-    schema, with ``SourceFile`` set to each file's path relative to ``landing``."""
+    schema, with ``SourceFile`` set to each file's path relative to ``landing``.
+    A record with too few or too many fields stops the stream, whichever columns are used."""
     raw = csv_stream(spark, f"{landing.rstrip('/')}/{pattern}", RETAIL_FILE_SCHEMA,
-                     files_per_trigger, **options)
+                     files_per_trigger, **{"columnPruning": "false", **options})
     return with_source_file(raw, qualified(spark, landing)).select(*RETAIL_COLUMNS)
 
 
@@ -91,6 +92,11 @@ MERGED_VALUES = {
     "invoice_customer_rows": {"count": F.sum},
 }
 
+#: The columns that a running aggregate needs. No others are taken from the files.
+NEEDED_COLUMNS = {
+    "hourly_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
+}
+
 
 def _grouped_table(kind: str, path: str, name: str | None) -> GroupTable:
     if kind == "hourly_approx_distinct_stock":
@@ -102,7 +108,7 @@ def _result_writer(lines: DataFrame, kind: str, path: str, checkpoint: str,
                    name: str | None) -> tuple[CompleteTable | GroupTable, DataStreamWriter]:
     if kind in MERGED_VALUES:
         table = _grouped_table(kind, path, name)
-        return table, table.writer(lines, checkpoint)
+        return table, table.writer(lines.select(*NEEDED_COLUMNS.get(kind, lines.columns)), checkpoint)
     table = CompleteTable(path, name)
     return table, table.writer(retail_aggregate(lines, kind), checkpoint)
 

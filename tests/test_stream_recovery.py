@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spendflow.sources.files import one_line_records
@@ -220,6 +221,32 @@ def test_unreadable_values_are_set_aside_with_their_text(spark):
     assert len(aside) == 3
 
 
+@pytest.mark.parametrize("kind, needed", [
+    ("hourly_spend", {"CustomerID", "InvoiceDate", "Quantity", "UnitPrice"}),
+])
+def test_a_running_result_takes_only_the_columns_it_needs(spark, monkeypatch, kind, needed):
+    seen, write = [], GroupTable._write
+
+    def watched(self, batch, batch_id):
+        seen.append(set(batch.columns))
+        write(self, batch, batch_id)
+
+    monkeypatch.setattr(GroupTable, "_write", watched)
+    work = fresh()
+    land(f"{work}/in", "by-day/a.csv", HEADER + "1,S,x,2,2024-01-01T08:00:00.000000Z,1.5,1,France\n", 1)
+    lines = jobs.retail_line_stream(spark, f"{work}/in", multiLine="false")
+    assert jobs.run_complete(spark, lines, kind, f"{work}/table", f"{work}/checkpoint").read(spark).count() == 1
+    assert seen == [needed]
+
+
+def test_a_record_without_all_fields_stops_a_running_result(spark):
+    work = fresh()
+    land(f"{work}/in", "by-day/a.csv", HEADER + "1,S,x,2,2024-01-01T08:00:00.000000Z,1.5\n", 1)  # made up: cut off after the price
+    lines = jobs.retail_line_stream(spark, f"{work}/in", multiLine="false")
+    with pytest.raises(StreamingQueryException):
+        jobs.run_complete(spark, lines, "hourly_spend", f"{work}/table", f"{work}/checkpoint")
+
+
 @pytest.mark.parametrize("files_per_trigger", [1, 10])
 def test_first_arrivals_are_kept_whatever_the_triggers(spark, files_per_trigger):
     """Repeats within a file, across files, hours later and across a restart; NULLs agree."""
