@@ -95,6 +95,8 @@ MERGED_VALUES = {
 #: The columns that a running aggregate needs. No others are taken from the files.
 NEEDED_COLUMNS = {
     "hourly_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
+    "ten_minute_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
+    "daily_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
 }
 
 
