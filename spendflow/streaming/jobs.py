@@ -97,6 +97,7 @@ NEEDED_COLUMNS = {
     "hourly_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
     "ten_minute_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
     "daily_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
+    "hourly_approx_distinct_stock": ["InvoiceDate", "StockCode"],
 }
 
 

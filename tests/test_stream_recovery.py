@@ -225,6 +225,7 @@ def test_unreadable_values_are_set_aside_with_their_text(spark):
     ("hourly_spend", {"CustomerID", "InvoiceDate", "Quantity", "UnitPrice"}),
     ("ten_minute_spend", {"CustomerID", "InvoiceDate", "Quantity", "UnitPrice"}),
     ("daily_spend", {"CustomerID", "InvoiceDate", "Quantity", "UnitPrice"}),
+    ("hourly_approx_distinct_stock", {"InvoiceDate", "StockCode"}),
 ])
 def test_a_running_result_takes_only_the_columns_it_needs(spark, monkeypatch, kind, needed):
     seen, write = [], GroupTable._write
