@@ -98,6 +98,7 @@ NEEDED_COLUMNS = {
     "ten_minute_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
     "daily_spend": ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"],
     "hourly_approx_distinct_stock": ["InvoiceDate", "StockCode"],
+    "invoice_customer_rows": ["InvoiceNo", "CustomerID"],
 }
 
 
@@ -111,7 +112,7 @@ def _result_writer(lines: DataFrame, kind: str, path: str, checkpoint: str,
                    name: str | None) -> tuple[CompleteTable | GroupTable, DataStreamWriter]:
     if kind in MERGED_VALUES:
         table = _grouped_table(kind, path, name)
-        return table, table.writer(lines.select(*NEEDED_COLUMNS.get(kind, lines.columns)), checkpoint)
+        return table, table.writer(lines.select(*NEEDED_COLUMNS[kind]), checkpoint)
     table = CompleteTable(path, name)
     return table, table.writer(retail_aggregate(lines, kind), checkpoint)
 

@@ -226,6 +226,7 @@ def test_unreadable_values_are_set_aside_with_their_text(spark):
     ("ten_minute_spend", {"CustomerID", "InvoiceDate", "Quantity", "UnitPrice"}),
     ("daily_spend", {"CustomerID", "InvoiceDate", "Quantity", "UnitPrice"}),
     ("hourly_approx_distinct_stock", {"InvoiceDate", "StockCode"}),
+    ("invoice_customer_rows", {"InvoiceNo", "CustomerID"}),
 ])
 def test_a_running_result_takes_only_the_columns_it_needs(spark, monkeypatch, kind, needed):
     seen, write = [], GroupTable._write
