@@ -111,7 +111,8 @@ def with_source_file(df: DataFrame, base: str) -> DataFrame:
     ``base`` (a fully qualified path), taken from the file metadata."""
     prefix = base.rstrip("/") + "/"
     # The metadata hold a URI, in which spaces and other characters are encoded, but for the plus sign.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    path = F.when(F.contains(uri, F.lit("%")), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     relative = F.when(F.startswith(path, F.lit(prefix)),
                       F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
     return df.withColumn("SourceFile", relative)

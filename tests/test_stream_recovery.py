@@ -202,6 +202,12 @@ def test_file_names_below_a_folder_with_odd_characters(spark):
     assert [r.SourceFile for r in spark.read.parquet(f"{work}/table").collect()] == ["by-day/a b+c.csv"]
 
 
+def test_file_names_without_encoded_characters_are_taken_as_they_are(spark):
+    work = fresh()
+    land(work, "by-day/b+c.csv", HEADER + "1,S,x,1,2024-01-01T08:00:00.000000Z,1.0,1,France\n", 1)
+    assert [r.SourceFile for r in read_daily_files(spark, work).collect()] == ["by-day/b+c.csv"]
+
+
 def test_unreadable_values_are_set_aside_with_their_text(spark):
     """Deliberately damaged lines: every row of the files is loaded or set aside, once, also across a restart."""
     work = fresh()
